@@ -55,7 +55,7 @@ def is_date_text(c: str | Column) -> Column:
     """True when the text is exactly dddd-dd-dd and names a real calendar date."""
     text = _col(c)
     return F.coalesce(
-        text.rlike(_DATE_TEXT) & F.try_to_date(text, F.lit("yyyy-MM-dd")).isNotNull(),
+        text.rlike(_DATE_TEXT) & F.try_to_date(text, "yyyy-MM-dd").isNotNull(),
         F.lit(False),
     )
 
@@ -63,7 +63,7 @@ def is_date_text(c: str | Column) -> Column:
 def date_from_text(c: str | Column) -> Column:
     """The date a valid dddd-dd-dd text names, else null."""
     text = _col(c)
-    return F.when(is_date_text(text), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(is_date_text(text), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def int_from_text(c: str | Column) -> Column:
