@@ -194,13 +194,19 @@ def product_variants_in_feed(feed_lines: DataFrame) -> DataFrame:
 
 
 # DuckDB versions of the checks, used to test the Spark jobs.
-_CHECKED_SQL = r"""
-WITH files AS (
-  SELECT feed_file, received_at, header,
-         CASE WHEN header IS NOT NULL THEN len(string_split(header, ',')) END AS header_width
-  FROM feed_files),
-recs AS (SELECT l.*, f.header_width, f.received_at FROM feed_lines l LEFT JOIN files f USING (feed_file)),
-rules AS (
+def checked_sql(file_filter: str = "TRUE", join: str = "LEFT JOIN") -> str:
+    """DuckDB CTEs files, recs and rules over the feed files matching `file_filter`."""
+    return (
+        "WITH files AS (\n"
+        "  SELECT feed_file, received_at, header,\n"
+        "         CASE WHEN header IS NOT NULL THEN len(string_split(header, ',')) END AS header_width\n"
+        f"  FROM feed_files WHERE {file_filter}),\n"
+        f"recs AS (SELECT l.*, f.header_width, f.received_at FROM feed_lines l {join} files f USING (feed_file)),\n"
+        + _RULES_SQL
+    )
+
+
+_RULES_SQL = r"""rules AS (
   SELECT feed_file, record_no, order_id, 'header' AS rule, NULL::VARCHAR AS value FROM recs
     WHERE header_width IS NOT NULL AND header_width < 15
   UNION ALL SELECT feed_file, record_no, order_id, 'width', NULL FROM recs
@@ -232,6 +238,8 @@ rules AS (
     WHERE octet_length(encode(customer_address)) > 65535)
 """
 
+_CHECKED_SQL = checked_sql()
+
 FEED_VIOLATIONS_SQL = _CHECKED_SQL + "SELECT feed_file, record_no, order_id, rule, value FROM rules"
 
 TYPED_FEED_SQL = (
