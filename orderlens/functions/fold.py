@@ -17,6 +17,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -28,7 +29,7 @@ def fold_text(s: str | None) -> str | None:
     return stripped.lower()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _fold_udf(values: pd.Series) -> pd.Series:
     return values.map(fold_text, na_action="ignore")
 
