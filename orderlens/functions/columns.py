@@ -48,22 +48,20 @@ def units_sum(c: str | Column = "quantity") -> Column:
 
 def strip_currency(c: str | Column) -> Column:
     """Removes at most one leading '$'."""
-    return F.regexp_replace(_col(c), r"^\$", "")
+    text = _col(c)
+    return F.when(text.startswith("$"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def is_date_text(c: str | Column) -> Column:
     """True when the text is exactly dddd-dd-dd and names a real calendar date."""
-    text = _col(c)
-    return F.coalesce(
-        text.rlike(_DATE_TEXT) & F.try_to_date(text, "yyyy-MM-dd").isNotNull(),
-        F.lit(False),
-    )
+    return date_from_text(c).isNotNull()
 
 
 def date_from_text(c: str | Column) -> Column:
     """The date a valid dddd-dd-dd text names, else null."""
     text = _col(c)
-    return F.when(is_date_text(text), F.try_to_date(text, "yyyy-MM-dd"))
+    # The shape test makes the cast strict: it alone decides whether dddd-dd-dd is a real date.
+    return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
 
 
 def int_from_text(c: str | Column) -> Column:

@@ -27,7 +27,7 @@ from orderlens.functions.columns import (
 )
 from orderlens.schema import ADDRESS_BYTE_LIMIT, FEED_FIELDS, MIN_FEED_WIDTH, TEXT_LIMITS
 
-_RULE = "struct<rule:string,value:string>"
+_RULES_TYPE = "array<struct<rule:string,value:string>>"
 
 
 def file_widths(feed_files: DataFrame) -> DataFrame:
@@ -37,20 +37,12 @@ def file_widths(feed_files: DataFrame) -> DataFrame:
     )
 
 
-def _broken(condition: Column, rule: str, value: Column | None) -> Column:
-    payload = F.struct(F.lit(rule).alias("rule"), (value if value is not None else F.lit(None)).cast("string").alias("value"))
-    return F.when(condition, payload)
-
-
-def rule_checks() -> Column:
-    """Array of (rule, value) for every rule the record breaks.
-
-    Expects header_width (null when the file has no header) next to the feed fields.
-    """
+def _rule_conditions() -> list[tuple[Column, str, Column | None]]:
+    """(broken, rule name, value) for every rule; `broken` is never null."""
     has_header = F.col("header_width").isNotNull()
     checks = [
-        _broken(has_header & (F.col("header_width") < MIN_FEED_WIDTH), "header", None),
-        _broken(has_header & (F.col("field_count") != F.col("header_width")), "width", None),
+        (F.coalesce(has_header & (F.col("header_width") < MIN_FEED_WIDTH), F.lit(False)), "header", None),
+        (F.coalesce(has_header & (F.col("field_count") != F.col("header_width")), F.lit(False)), "width", None),
     ]
     for name in FEED_FIELDS:
         text = F.col(name)
@@ -68,8 +60,31 @@ def rule_checks() -> Column:
             bad = discount_from_text(text).isNull()
         else:
             continue
-        checks.append(_broken(bad, name, text))
-    return F.filter(F.array(*checks), lambda c: c.isNotNull())
+        checks.append((bad, name, text))
+    return checks
+
+
+def rule_checks() -> Column:
+    """Array of (rule, value) for every rule the record breaks.
+
+    Expects header_width (null when the file has no header) next to the feed
+    fields. The array is assembled with a higher-order function, which Spark
+    evaluates without generated code, so it is only built for records that
+    break a rule; the test for that runs in generated code.
+    """
+    checks = _rule_conditions()
+    any_broken = checks[0][0]
+    for broken, _, _ in checks[1:]:
+        any_broken = any_broken | broken
+    entries = [
+        F.when(
+            broken,
+            F.struct(F.lit(rule).alias("rule"), (value if value is not None else F.lit(None)).cast("string").alias("value")),
+        )
+        for broken, rule, value in checks
+    ]
+    listed = F.filter(F.array(*entries), lambda c: c.isNotNull())
+    return F.when(any_broken, listed).otherwise(F.array().cast(_RULES_TYPE))
 
 
 def checked_records(feed_lines: DataFrame, feed_files: DataFrame) -> DataFrame:

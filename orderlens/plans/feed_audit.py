@@ -54,7 +54,11 @@ def feed_record_counts(feed_lines: DataFrame, feed_files: DataFrame) -> DataFram
 
 def file_outcomes(feed_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Per feed file: width, records, invalid records, and whether a load accepts it."""
-    checked = checked_records(feed_lines, feed_files)
+    return outcomes_of_checked(checked_records(feed_lines, feed_files), feed_files)
+
+
+def outcomes_of_checked(checked: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """file_outcomes from records already checked by `checked_records`."""
     per_file = checked.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.size("rules") > 0).alias("invalid_records"),

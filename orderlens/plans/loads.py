@@ -9,9 +9,10 @@ use a new store under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.plans import refresh as rf
-from orderlens.plans.feed_audit import checked_sql
+from orderlens.plans.feed_audit import FEED_FILE_AUDIT_SQL, checked_sql, file_outcomes
 from orderlens.plans.sales import REPORT_END, REPORT_START
 from orderlens.session import work_folder
 from orderlens.sources.snapshots import SnapshotStore, Tables
@@ -73,6 +74,25 @@ def run_refresh_after_stop(spark: SparkSession, folder: str, stop_at: str = "pro
     return store.read().orders
 
 
+def accepted_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the feed files a load would accept, in path order (file metadata only)."""
+    t = open_tables(spark, folder)
+    accepted = file_outcomes(t.feed_lines, t.feed_files).where(F.col("outcome") == "accepted")
+    return [r["feed_file"] for r in accepted.select("feed_file").orderBy("feed_file").collect()]
+
+
+def run_refresh_accepted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One refresh of every file the audit accepts, written to a new store; returns its orders.
+
+    With every file selected a load is rejected as soon as one file is bad;
+    this is the load an operator runs after setting rejected files aside.
+    """
+    t = open_tables(spark, folder)
+    store = SnapshotStore(spark, work_folder(spark, "refresh-accepted"))
+    result = rf.refresh(store, t.feed_lines, t.feed_files, files=accepted_files(spark, folder), base=given_tables(spark, folder))
+    return store.read().orders if result.accepted else t.orders
+
+
 def run_upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
     return plan_for_folder(spark, folder).customers
 
@@ -226,3 +246,8 @@ SELECT COALESCE(b.category, a.category) AS category,
        CAST(COALESCE(a.rev, 0) - COALESCE(b.rev, 0) AS DECIMAL(38,4)) AS delta
 FROM b FULL JOIN a ON b.category IS NOT DISTINCT FROM a.category
 """
+
+REFRESH_ACCEPTED_FILES_SQL = (
+    refresh_sql("feed_file IN (SELECT feed_file FROM (" + FEED_FILE_AUDIT_SQL + ") WHERE outcome = 'accepted')")
+    + "SELECT * FROM new_orders"
+)

@@ -75,8 +75,14 @@ def plan_refresh(
     current: Tables,
     files: Sequence[str] | None = None,
     load_ts: dt.datetime | None = None,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> RefreshPlan:
-    """Validates the selected files (two small actions) and plans the new tables."""
+    """Validates the selected files (two small actions) and plans the new tables.
+
+    `stage`, when given, materialises the checked records (for instance as a
+    table in the run's folder) so that validation and every table written
+    afterwards read them instead of re-checking the feed.
+    """
     selected = file_widths(select_files(feed_files, files))
     file_stats = selected.agg(
         F.count(F.lit(1)).alias("files"),
@@ -86,6 +92,8 @@ def plan_refresh(
     ).first()
     records = feed_lines.join(selected.select("feed_file"), "feed_file", "left_semi")
     checked = checked_records(records, selected.select("feed_file", "received_at", "header"))
+    if stage is not None:
+        checked = stage(checked)
     record_stats = checked.agg(
         F.count(F.lit(1)).alias("records"), F.count_if(F.size("rules") > 0).alias("invalid")
     ).first()
@@ -282,11 +290,15 @@ def refresh(
     place, and the unpublished folders are never read.
     """
     stage = on_stage or (lambda name: None)
-    plan = plan_refresh(feed_lines, feed_files, _current(store, base), files, load_ts)
+    run = store.new_run()
+    staged = f"{run}/checked_feed"
+    plan = plan_refresh(
+        feed_lines, feed_files, _current(store, base), files, load_ts, stage=lambda df: store.stage(df, staged)
+    )
     stage("validated")
     if not plan.accepted:
+        store.discard(staged)
         return RefreshResult(False, plan.reason, plan.records, store.latest())
-    run = store.new_run()
     customers = store.write_dimension(plan.customers, f"{run}/customers")
     stage("customers")
     products = store.write_dimension(plan.products, f"{run}/products")
@@ -295,6 +307,7 @@ def refresh(
     stage("orders")
     note = {"kind": "refresh", "records": plan.records, "load_ts": str(plan.load_ts)}
     snapshot = store.publish(Snapshot(store.next_version(), customers, products, months, note))
+    store.discard(staged)
     return RefreshResult(True, None, plan.records, snapshot)
 
 
@@ -318,14 +331,16 @@ def incremental_refresh(
     if previous is None:
         raise FileNotFoundError("incremental refresh needs a published snapshot")
     current = store.read(previous)
-    plan = plan_refresh(feed_lines, feed_files, current, files, load_ts)
+    run = store.new_run()
+    staged = f"{run}/checked_feed"
+    plan = plan_refresh(feed_lines, feed_files, current, files, load_ts, stage=lambda df: store.stage(df, staged))
     stage("validated")
     if not plan.accepted:
+        store.discard(staged)
         return RefreshResult(False, plan.reason, plan.records, previous)
     touched_rows = months_touched_by_refresh(plan).select("month").collect()
     touched = sorted({("null" if r["month"] is None else r["month"].isoformat()) for r in touched_rows})
 
-    run = store.new_run()
     customers = store.write_dimension(plan.customers, f"{run}/customers")
     stage("customers")
     products = store.write_dimension(plan.products, f"{run}/products")
@@ -355,4 +370,5 @@ def incremental_refresh(
     stage("orders")
     note = {"kind": "incremental refresh", "records": plan.records, "rewritten": touched, "load_ts": str(plan.load_ts)}
     snapshot = store.publish(Snapshot(store.next_version(), customers, products, months, note))
+    store.discard(staged)
     return RefreshResult(True, None, plan.records, snapshot)
