@@ -281,13 +281,16 @@ def refresh(
     load_ts: dt.datetime | None = None,
     base: Tables | None = None,
     on_stage: Stage | None = None,
+    raise_on_reject: bool = False,
 ) -> RefreshResult:
     """Validates, then writes all three tables as one new snapshot and publishes it.
 
     `base` supplies the current tables when the store has no snapshot yet.
     `on_stage` is called after validation and after each table is written,
     before publishing; an exception there leaves the previous snapshot in
-    place, and the unpublished folders are never read.
+    place, and the unpublished folders are never read. A rejected load writes
+    nothing; it is reported in the result, or raised as RefreshRejected when
+    `raise_on_reject` is set.
     """
     stage = on_stage or (lambda name: None)
     run = store.new_run()
@@ -298,6 +301,8 @@ def refresh(
     stage("validated")
     if not plan.accepted:
         store.discard(staged)
+        if raise_on_reject:
+            raise RefreshRejected(plan.reason)
         return RefreshResult(False, plan.reason, plan.records, store.latest())
     customers = store.write_dimension(plan.customers, f"{run}/customers")
     stage("customers")

@@ -29,7 +29,6 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.functions.columns import month_start
 from orderlens.schema import CUSTOMERS, ORDER_COLUMNS, ORDERS, PRODUCTS
@@ -235,11 +234,3 @@ class SnapshotStore:
         prod = self.write_dimension(products.select(*PRODUCTS.fieldNames()), f"{run}/products")
         months = self.write_orders(orders, run)
         return self.publish(Snapshot(self.next_version(), cust, prod, months, note or {"kind": "import"}))
-
-
-def empty_orders(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ORDERS)
-
-
-def with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("sale_month", F.trunc("sale_date", "month"))

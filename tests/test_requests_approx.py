@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
-import os
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +126,40 @@ def test_heavy_hitters_bounds(mid):
             assert pid not in found
     for pid, est in found.items():
         assert abs(est - stats[pid]) <= share * total / 2
+
+
+def test_replay_answers_from_the_version_current_at_each_request(spark, scratch):
+    from orderlens.plans.request_replay import api_request_replay
+    from orderlens.sources.snapshots import SnapshotStore, Tables
+    from samples import HEADER15, feed, record, sample_customers
+
+    lines, files = feed(
+        spark,
+        [
+            # A new order for a known product, arriving before the second refresh.
+            ("a.csv", dt.datetime(2024, 7, 2), HEADER15, [record(order_id="9001", product_id="P123", unit_price="100.00", discount="0.00", sale_date="2024-06-01")]),
+            # A bad file arriving after it: every later refresh is rejected.
+            ("b.csv", dt.datetime(2024, 7, 4), HEADER15, [record(order_id="9002", quantity="x")]),
+        ],
+    )
+    rows = [
+        (1, dt.datetime(2024, 7, 1), "GET", "/api/analysis/revenue", "start_date=2024-01-01&end_date=2024-12-31"),
+        (2, dt.datetime(2024, 7, 3), "POST", "/api/data/refresh", ""),
+        (3, dt.datetime(2024, 7, 3, 1), "GET", "/api/analysis/revenue", "start_date=2024-01-01&end_date=2024-12-31"),
+        (4, dt.datetime(2024, 7, 5), "POST", "/api/data/refresh", ""),
+        (5, dt.datetime(2024, 7, 6), "GET", "/api/analysis/products", "start_date=2024-01-01&end_date=2024-12-31&limit=3"),
+    ]
+    log = spark.createDataFrame(rows, "request_id bigint, requested_at timestamp, method string, path string, query string")
+    base = Tables(sample_customers(spark), sample_products(spark), sample_orders(spark))
+    out = {r["request_id"]: r for r in api_request_replay(SnapshotStore(spark, scratch), log, lines, files, base).collect()}
+    before = revenue.revenue_total(base.orders, base.products, "2024-01-01", "2024-12-31").first()[0]
+    assert (out[1]["store_version"], out[1]["total_revenue"]) == (0, before)
+    assert (out[2]["status"], out[2]["store_version"]) == (200, 1)
+    assert out[3]["total_revenue"] == before + 100
+    assert (out[4]["status"], out[4]["store_version"]) == (500, 1)
+    # Version 1 holds order 9001, so P123 has two units in 2024, not one.
+    assert [(s["rank"], s["product_id"], s["total_sold"]) for s in out[5]["top_overall"]] == [
+        (1, "P456", 3),
+        (2, "P789", 3),
+        (3, "P123", 2),
+    ]
