@@ -316,6 +316,63 @@ def refresh(
     return RefreshResult(True, None, plan.records, snapshot)
 
 
+def months_of_incoming(current_orders: DataFrame, incoming: DataFrame) -> list[str]:
+    """Every month an incoming order lands in or leaves: a superset of the changed months.
+
+    Only order_id and sale_date of the stored orders are read.
+    """
+    old = current_orders.select(
+        "order_id", month_start("sale_date").alias("old_month"), F.lit(True).alias("known")
+    )
+    moves = incoming.select("order_id", month_start("sale_date").alias("new_month")).join(old, "order_id", "left")
+    months = moves.select(F.col("new_month").alias("month")).unionByName(
+        moves.where(F.col("known").isNotNull()).select(F.col("old_month").alias("month"))
+    )
+    rows = months.distinct().collect()
+    return sorted({"null" if r["month"] is None else r["month"].isoformat() for r in rows})
+
+
+def rewrite_months(
+    store: SnapshotStore,
+    previous: Snapshot,
+    current_orders: DataFrame,
+    incoming: DataFrame,
+    new_created_at: Column,
+    touched: Sequence[str],
+    run: str,
+) -> dict[str, str]:
+    """The manifest months after rewriting `touched` months with the incoming orders.
+
+    A touched month's new content is its stored orders minus the incoming
+    ids, plus the incoming orders whose sale date now falls in it. Known
+    orders keep their created_at; new ones get `new_created_at` (evaluated
+    on the incoming rows). Only the touched month folders are read and
+    written; every other month keeps its folder.
+    """
+    months = dict(previous.months)
+    if not touched:
+        return months
+    in_touched = F.coalesce(month_start("sale_date").cast("string"), F.lit("null")).isin(list(touched))
+    touched_old = store.read_orders(
+        Snapshot(previous.version, previous.customers, previous.products,
+                 {m: p for m, p in previous.months.items() if m in touched})
+    )
+    known = current_orders.select(
+        "order_id", F.col("created_at").alias("_old_created_at"), F.lit(True).alias("_known")
+    )
+    rows = incoming.where(in_touched).join(known, "order_id", "left").select(
+        "order_id",
+        *ORDER_VALUE_COLUMNS,
+        F.when(F.col("_known").isNotNull(), F.col("_old_created_at")).otherwise(new_created_at).alias("created_at"),
+    )
+    kept = touched_old.join(incoming.select("order_id"), "order_id", "left_anti")
+    written = store.write_orders(kept.select(*ORDER_COLUMNS).unionByName(rows.select(*ORDER_COLUMNS)), run)
+    for month in touched:
+        months.pop(month, None)
+    months.update(written)
+    return months
+
+
 def incremental_refresh(
     store: SnapshotStore,
     feed_lines: DataFrame,
@@ -350,28 +407,8 @@ def incremental_refresh(
     stage("customers")
     products = store.write_dimension(plan.products, f"{run}/products")
     stage("products")
-    months = dict(previous.months)
-    if touched:
-        in_touched = F.coalesce(month_start("sale_date").cast("string"), F.lit("null")).isin(touched)
-        touched_old = store.read_orders(
-            Snapshot(previous.version, previous.customers, previous.products,
-                     {m: p for m, p in previous.months.items() if m in touched})
-        )
-        stamp = F.lit(plan.load_ts).cast("timestamp")
-        known = current.orders.select("order_id", "created_at", F.lit(True).alias("_known"))
-        incoming = plan.incoming_orders.join(known, "order_id", "left").select(
-            "order_id",
-            *ORDER_VALUE_COLUMNS,
-            F.when(F.col("_known").isNotNull(), F.col("created_at")).otherwise(stamp).alias("created_at"),
-        )
-        kept = touched_old.join(plan.incoming_orders.select("order_id"), "order_id", "left_anti")
-        rewritten = kept.select(*ORDER_COLUMNS).unionByName(
-            incoming.where(in_touched).select(*ORDER_COLUMNS)
-        )
-        written = store.write_orders(rewritten, run)
-        for month in touched:
-            months.pop(month, None)
-        months.update(written)
+    stamp = F.lit(plan.load_ts).cast("timestamp")
+    months = rewrite_months(store, previous, current.orders, plan.incoming_orders, stamp, touched, run)
     stage("orders")
     note = {"kind": "incremental refresh", "records": plan.records, "rewritten": touched, "load_ts": str(plan.load_ts)}
     snapshot = store.publish(Snapshot(store.next_version(), customers, products, months, note))
