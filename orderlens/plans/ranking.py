@@ -13,6 +13,8 @@ from 1 and a tie never adds rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from orderlens.plans.sales import (
 from orderlens.schema import REVENUE
 from orderlens.sources.tables import open_tables
 
+log = logging.getLogger("orderlens.ranking")
+
 
 def _rank_order():
     return (F.col("total_sold").desc(), F.col("product_id").asc())
@@ -118,17 +122,21 @@ def report_from_region_stats(region_stats: DataFrame, limit: int) -> DataFrame:
     return overall.unionByName(by_category).unionByName(by_region)
 
 
-def top_products_report(orders: DataFrame, products: DataFrame, start, end, limit=None, log=None) -> DataFrame:
+def top_products_report(
+    orders: DataFrame, products: DataFrame, start, end, limit=None, log_orders: bool = True
+) -> DataFrame:
     """Top N overall, per category and per region, in long form.
 
-    Dates are checked before any data is read. When `log` is given, it is
-    called with the number of stored orders in the range (an action).
+    Dates are checked before any data is read. The number of stored orders in
+    the range, counted without the product join, is logged first (a small
+    action over the date-pruned scan); `log_orders=False` skips it.
     """
     start_date = parse_report_date(start, "start")
     end_date = parse_report_date(end, "end")
     n = resolve_limit(limit)
-    if log is not None:
-        log(orders_in_range_count(orders, start_date, end_date).first()["orders"])
+    if log_orders:
+        count = orders_in_range_count(orders, start_date, end_date).first()["orders"]
+        log.info("top products: %d orders between %s and %s", count, start_date, end_date)
     region_stats = product_region_stats_of(sales_lines(orders, products, start_date, end_date))
     return report_from_region_stats(region_stats, n)
 

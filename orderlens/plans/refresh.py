@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import month_start, null_safe_differs, revenue_sum
 from orderlens.operators.upsert import latest_per_key, orphans, upsert, upsert_orders
-from orderlens.operators.validation import checked_records, file_widths, typed_records
+from orderlens.operators.validation import checked_records, file_widths, typed_columns
 from orderlens.plans.sales import sales_lines
 from orderlens.schema import (
     CUSTOMER_COLUMNS,
@@ -62,11 +62,20 @@ class RefreshPlan:
     incoming_orders: DataFrame | None
 
 
+# Up to this many names, a file selection is an IN filter pushed into the scan.
+MAX_LISTED_FILES = 10_000
+
+
 def select_files(feed_files: DataFrame, files: Sequence[str] | None) -> DataFrame:
+    """The feed_files rows named in `files` (all rows when it is None)."""
     if files is None:
         return feed_files
-    names = feed_files.sparkSession.createDataFrame([(f,) for f in files], "feed_file string")
-    return feed_files.join(names, "feed_file", "left_semi")
+    names = sorted(set(files))
+    if len(names) <= MAX_LISTED_FILES:
+        return feed_files.where(F.col("feed_file").isin(names))
+    # A longer list is a table of names; it has one short row per file, so it is broadcast.
+    listed = feed_files.sparkSession.createDataFrame([(f,) for f in names], "feed_file string")
+    return feed_files.join(F.broadcast(listed), "feed_file", "left_semi")
 
 
 def plan_refresh(
@@ -79,9 +88,9 @@ def plan_refresh(
 ) -> RefreshPlan:
     """Validates the selected files (two small actions) and plans the new tables.
 
-    `stage`, when given, materialises the checked records (for instance as a
-    table in the run's folder) so that validation and every table written
-    afterwards read them instead of re-checking the feed.
+    `stage`, when given, materialises the checked records of an accepted
+    load (for instance by persisting them), so that every table written
+    afterwards reads them instead of re-checking the feed.
     """
     selected = file_widths(select_files(feed_files, files))
     file_stats = selected.agg(
@@ -92,8 +101,6 @@ def plan_refresh(
     ).first()
     records = feed_lines.join(selected.select("feed_file"), "feed_file", "left_semi")
     checked = checked_records(records, selected.select("feed_file", "received_at", "header"))
-    if stage is not None:
-        checked = stage(checked)
     record_stats = checked.agg(
         F.count(F.lit(1)).alias("records"), F.count_if(F.size("rules") > 0).alias("invalid")
     ).first()
@@ -114,7 +121,11 @@ def plan_refresh(
         return RefreshPlan(False, reason, n_records, n_invalid, stamp, current,
                            current.customers, current.products, current.orders, None)
 
-    typed = typed_records(checked)
+    # Every selected record passed the checks, so typing needs no rule evaluation.
+    typed = accepted_typed(records, selected)
+    if stage is not None:
+        # Each table written afterwards reads the typed records instead of re-typing the feed.
+        typed = stage(typed)
     incoming_orders = latest_per_key(typed, "order_id", _FEED_ORDER, ORDER_VALUE_COLUMNS)
     incoming_customers = latest_per_key(typed, "customer_id", _FEED_ORDER, CUSTOMER_COLUMNS[1:])
     incoming_products = latest_per_key(typed, "product_id", _FEED_ORDER, PRODUCT_COLUMNS[1:])
@@ -133,6 +144,14 @@ def plan_refresh(
     )
 
 
+def accepted_typed(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Typed rows of records already known to be valid, with their file's arrival time."""
+    arrivals = files.select("feed_file", "received_at")
+    return records.join(arrivals, "feed_file", "inner").select(
+        "feed_file", "record_no", *typed_columns(), "received_at"
+    )
+
+
 # -- audits of a planned refresh ---------------------------------------------
 
 
@@ -294,13 +313,9 @@ def refresh(
     """
     stage = on_stage or (lambda name: None)
     run = store.new_run()
-    staged = f"{run}/checked_feed"
-    plan = plan_refresh(
-        feed_lines, feed_files, _current(store, base), files, load_ts, stage=lambda df: store.stage(df, staged)
-    )
+    plan = plan_refresh(feed_lines, feed_files, _current(store, base), files, load_ts)
     stage("validated")
     if not plan.accepted:
-        store.discard(staged)
         if raise_on_reject:
             raise RefreshRejected(plan.reason)
         return RefreshResult(False, plan.reason, plan.records, store.latest())
@@ -312,7 +327,6 @@ def refresh(
     stage("orders")
     note = {"kind": "refresh", "records": plan.records, "load_ts": str(plan.load_ts)}
     snapshot = store.publish(Snapshot(store.next_version(), customers, products, months, note))
-    store.discard(staged)
     return RefreshResult(True, None, plan.records, snapshot)
 
 
@@ -394,11 +408,9 @@ def incremental_refresh(
         raise FileNotFoundError("incremental refresh needs a published snapshot")
     current = store.read(previous)
     run = store.new_run()
-    staged = f"{run}/checked_feed"
-    plan = plan_refresh(feed_lines, feed_files, current, files, load_ts, stage=lambda df: store.stage(df, staged))
+    plan = plan_refresh(feed_lines, feed_files, current, files, load_ts)
     stage("validated")
     if not plan.accepted:
-        store.discard(staged)
         return RefreshResult(False, plan.reason, plan.records, previous)
     touched_rows = months_touched_by_refresh(plan).select("month").collect()
     touched = sorted({("null" if r["month"] is None else r["month"].isoformat()) for r in touched_rows})
@@ -412,5 +424,4 @@ def incremental_refresh(
     stage("orders")
     note = {"kind": "incremental refresh", "records": plan.records, "rewritten": touched, "load_ts": str(plan.load_ts)}
     snapshot = store.publish(Snapshot(store.next_version(), customers, products, months, note))
-    store.discard(staged)
     return RefreshResult(True, None, plan.records, snapshot)

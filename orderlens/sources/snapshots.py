@@ -193,23 +193,6 @@ class SnapshotStore:
                 months[NULL_MONTH if value == _HIVE_NULL else value] = f"{rel}/{name}"
         return months
 
-    def stage(self, df: DataFrame, rel: str) -> DataFrame:
-        """Writes an intermediate result under `rel` and returns it read back.
-
-        This cuts the lineage: later steps read the written files instead of
-        recomputing the result, and a lost executor only loses its own tasks.
-        """
-        df.write.mode("errorifexists").parquet(self._abs(rel))
-        return self.spark.read.schema(df.schema).parquet(self._abs(rel))
-
-    def discard(self, rel: str) -> None:
-        """Removes an intermediate folder this store wrote in the same run."""
-        if not rel.startswith("data/") or "/checked_feed" not in rel and "/staged" not in rel:
-            raise ValueError(f"refusing to remove {rel!r}: not an intermediate folder")
-        path = self._Path(self._abs(rel))
-        if self._fs.exists(path):
-            self._fs.delete(path, True)
-
     def publish(self, snapshot: Snapshot) -> Snapshot:
         """Creates the manifest of `snapshot`; fails if that version exists."""
         path = self._Path(self._commit_path(snapshot.version))
