@@ -18,6 +18,7 @@ from orderlens.plans.feed_audit import (
 from orderlens.sources.snapshots import Tables
 from samples import HEADER15, feed, record, sample_customers, sample_orders, sample_products
 
+# All feeds below are made up for the tests, with deliberately broken fields.
 T0 = dt.datetime(2024, 7, 1, 8, 0, 0)
 T1 = dt.datetime(2024, 7, 2, 8, 0, 0)
 

@@ -16,6 +16,7 @@ T = dt.datetime(2024, 7, 1)
 
 
 def _log(spark, rows):
+    """A request log made up for the tests."""
     data = [(i + 1, T, method, path, query) for i, (method, path, query) in enumerate(rows)]
     return spark.createDataFrame(data, "request_id bigint, requested_at timestamp, method string, path string, query string")
 
