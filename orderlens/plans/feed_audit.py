@@ -105,18 +105,45 @@ def duplicate_order_ids(feed_lines: DataFrame) -> DataFrame:
     return grouped.where(F.col("records") >= 2)
 
 
-def superseded_feed_records(feed_lines: DataFrame) -> DataFrame:
-    """Records a later record with the same order id overrides, paired with the next one."""
-    window = Window.partitionBy("order_id").orderBy("feed_file", "record_no")
-    nxt = F.lead(F.struct(feed_position().alias("pos"), record_content().alias("content"))).over(window)
-    paired = feed_lines.select("feed_file", "record_no", "order_id", record_content().alias("content"), nxt.alias("next"))
-    return paired.where(F.col("next").isNotNull()).select(
+def superseded_feed_records(feed_lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Records a later record with the same order id overrides, paired with the next one.
+
+    A window partitioned by order id would sort all records of one id in one
+    task. Instead the records are range-partitioned on (order_id, feed_file,
+    record_no), so a hot id is split across partitions at record boundaries.
+    The next record is found with `lead` inside each partition, and the last
+    row of a partition takes the first row of the next non-empty partition
+    (a table with one row per partition) when it has the same order id.
+    """
+    n = partitions or int(feed_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = feed_lines.select(
+        "order_id", "feed_file", "record_no", record_content().alias("content")
+    )
+    ranged = keyed.repartitionByRange(n, "order_id", "feed_file", "record_no").withColumn(
+        "_part", F.spark_partition_id()
+    )
+    follower = F.struct("order_id", "feed_file", "record_no", "content")
+    in_part = Window.partitionBy("_part").orderBy("order_id", "feed_file", "record_no")
+    with_next = ranged.withColumn("_next", F.lead(follower).over(in_part))
+
+    firsts = ranged.groupBy("_part").agg(
+        F.min(F.struct("order_id", "feed_file", "record_no", "content")).alias("_first")
+    )
+    # One row per partition: each partition's first row, seen from the partition before it.
+    handoff = firsts.select(
+        F.lag("_part").over(Window.orderBy("_part")).alias("_part"), F.col("_first").alias("_handoff")
+    ).where(F.col("_part").isNotNull())
+    patched = with_next.join(F.broadcast(handoff), "_part", "left").withColumn(
+        "_next", F.coalesce(F.col("_next"), F.col("_handoff"))
+    )
+    paired = patched.where(F.col("_next").isNotNull() & (F.col("_next.order_id") == F.col("order_id")))
+    return paired.select(
         "feed_file",
         "record_no",
         "order_id",
-        F.col("next.pos.feed_file").alias("next_file"),
-        F.col("next.pos.record_no").alias("next_record_no"),
-        F.col("content").eqNullSafe(F.col("next.content")).alias("identical"),
+        F.col("_next.feed_file").alias("next_file"),
+        F.col("_next.record_no").alias("next_record_no"),
+        F.col("content").eqNullSafe(F.col("_next.content")).alias("identical"),
     )
 
 

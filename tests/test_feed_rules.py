@@ -191,3 +191,26 @@ def test_feed_order_audits(spark):
     assert sup[("a.csv", 1)] == ("c.csv", True)
     copies = [(r["feed_file"], r["copy_of"], r["records"]) for r in duplicate_feed_files(lines).collect()]
     assert copies == [("a.csv", "a-resend.csv", 2)]
+
+
+def test_next_record_pairing_with_one_hot_order_id(spark):
+    # Made-up feed: order 9000 carries most records, spread over files and partitions.
+    specs = []
+    for f in range(6):
+        recs = [record(order_id="9000", quantity=str(i % 3 + 1)) for i in range(40)]
+        recs += [record(order_id=f"70{f}{i}") for i in range(3)] + [record(order_id="9000")]
+        specs.append((f"f{f}.csv", T0, HEADER15, recs))
+    lines, _ = feed(spark, specs)
+    got = {
+        (r["feed_file"], r["record_no"]): (r["next_file"], r["next_record_no"], r["identical"])
+        for r in superseded_feed_records(lines, partitions=7).collect()
+    }
+    rows = sorted(
+        ((r["order_id"], r["feed_file"], r["record_no"], r["quantity"]) for r in lines.collect()),
+        key=lambda x: (x[0], x[1], x[2]),
+    )
+    expected = {}
+    for a, b in zip(rows, rows[1:]):
+        if a[0] == b[0]:
+            expected[(a[1], a[2])] = (b[1], b[2], a[3] == b[3])
+    assert got == expected
