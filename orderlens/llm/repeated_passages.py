@@ -143,8 +143,15 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
     windows = staged(docs.select("id", "text").mapInArrow(candidates, "id long, at int, h1 long, h2 int"), "passages")
     # The two hashes together have 95 bits: equal pairs are equal words.
-    first = windows.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return windows.join(first.drop("last"), ["h1", "h2"]).where("id > first").select("id", "at")
+    first = windows.groupBy("h1", "h2").agg(F.min("id").alias("first"))
+    return windows.join(first, ["h1", "h2"]).where("id > first").select("id", "at")
+
+
+def later_copies(docs: DataFrame) -> DataFrame:
+    """Ids of the documents (id, text) whose whole text a document with a smaller id has too."""
+    prints = staged(docs.where("id is not null and text is not null").select("id", F.sha2("text", 256).alias("print")), "passages")
+    first = prints.groupBy("print").agg(F.min("id").alias("first"))
+    return staged(prints.join(first, "print").where("id > first").select("id").distinct(), "passages")
 
 
 def remove_repeated_passages(
@@ -159,15 +166,20 @@ def remove_repeated_passages(
     are ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    removed = repeated_windows(docs, size).groupBy("id").agg(F.collect_set("at").alias("starts"))
+    # All windows of a later copy repeat, and the first copy stands for it towards other documents.
+    docs = docs.join(later_copies(docs).withColumn("copy", F.lit(True)), "id", "left")
+    removed = repeated_windows(docs.where("copy is null"), size).groupBy("id").agg(F.collect_set("at").alias("starts"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals, gone, texts = [], [], []
-            for text, starts in zip(batch.column(1), batch.column(2), strict=True):
+            for text, copy, starts in zip(batch.column(1), batch.column(2), batch.column(3), strict=True):
                 words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
                 count = 0
-                if starts.is_valid:
+                if copy.is_valid and len(words) >= size:
+                    count = len(words)
+                    texts.append(b"")
+                elif starts.is_valid:
                     at = starts.values.to_numpy()
                     covered = np.zeros(len(words) + size + 1, np.int32)
                     covered[at] += 1
