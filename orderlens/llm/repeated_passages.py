@@ -143,7 +143,9 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
     windows = staged(docs.select("id", "text").mapInArrow(candidates, "id long, at int, h1 long, h2 int"), "passages")
     # The two hashes together have 95 bits: equal pairs are equal words.
-    first = windows.groupBy("h1", "h2").agg(F.min("id").alias("first"))
+    first = windows.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # As a table of its own, so that Spark can split the join at a window that very many documents share.
+    first = staged(first.drop("n"), "passages")
     return windows.join(first, ["h1", "h2"]).where("id > first").select("id", "at")
 
 

@@ -295,7 +295,8 @@ def near_duplicates(
     names = linked.groupBy("component").agg(F.min("smallest").alias("name"))
     linked = linked.join(names, "component").select("fingerprint", "name")
     named = distinct.join(linked, "fingerprint", "left")
-    named = named.select("fingerprint", F.coalesce("name", "smallest").alias("component_id"))
+    # As a table of its own, so that Spark can split the join at a fingerprint that very many rows share.
+    named = staged(named.select("fingerprint", F.coalesce("name", "smallest").alias("component_id")), "simhash")
     return prints.join(named, "fingerprint").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
