@@ -7,6 +7,9 @@ last return the columns of documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +22,29 @@ from orderlens.llm.staging import staged
 from orderlens.llm.vocabularies import vocabulary_folder
 
 
+#: Rows that go to Python at a time. Texts are large rows, and Spark's default of 10,000 takes hundreds of MB outside the heap.
+BATCH_ROWS = 1_000
+
+
+def in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """stage, with the session set to hand BATCH_ROWS rows to Python at a time; the setting stays on."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, such as empty ones."""
     found = identify_language(docs, F.col("text"), declared=F.col("lang"), host=F.col("source"))
     return found.where("language is not null").select(*docs.columns)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
@@ -36,6 +56,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return named.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     return without_leaks(docs, benchmark_items(spark, sf_dir))
@@ -46,6 +67,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return mix_sources(docs)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in sequences of equal length."""
     return pack_tokens(docs, f"{vocabulary_folder()}/byte_bpe_50k.tiktoken")
