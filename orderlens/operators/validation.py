@@ -31,7 +31,9 @@ _RULES_TYPE = "array<struct<rule:string,value:string>>"
 
 
 def file_widths(feed_files: DataFrame) -> DataFrame:
-    """feed_files with header_width: the number of comma-separated header fields."""
+    """feed_files with header_width: as its reader parsed it, else the number of comma-separated header fields."""
+    if "header_width" in feed_files.columns:
+        return feed_files
     return feed_files.withColumn(
         "header_width", F.when(F.col("header").isNotNull(), F.size(F.split(F.col("header"), ",", -1)))
     )

@@ -23,7 +23,7 @@ from orderlens.sources.snapshots import SnapshotStore, Tables
 def csv_feed_tables(spark: SparkSession, paths: str | Sequence[str], root: str, load_ts: dt.datetime):
     """feed_lines and feed_files equivalents of the CSV files under `root`."""
     feed = read_sales_csv(spark, paths, root=root)
-    files = feed.files.select("feed_file", F.lit(load_ts).cast("timestamp").alias("received_at"), "header")
+    files = feed.files.select("feed_file", F.lit(load_ts).cast("timestamp").alias("received_at"), "header", "header_width")
     return feed.records, files
 
 

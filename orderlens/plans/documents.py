@@ -43,8 +43,16 @@ def nest_revenue(report: DataFrame) -> DataFrame:
 
 
 def report_json(nested: DataFrame) -> DataFrame:
-    """A nested report row as one JSON document; null fields are left out."""
-    return nested.select(F.to_json(F.struct(*[F.col(c) for c in nested.columns])).alias("document"))
+    """A nested report row as one JSON document.
+
+    Null columns of the row are left out; inside them every field stays, null or not.
+    """
+
+    def entry(name: str) -> F.Column:
+        listed = F.to_json(F.array(F.col(name)), {"ignoreNullFields": "false"})
+        return F.when(F.col(name).isNotNull(), F.concat(F.lit(f'"{name}":'), F.substring(listed, F.lit(2), F.length(listed) - 2)))
+
+    return nested.select(F.concat(F.lit("{"), F.concat_ws(",", *map(entry, nested.columns)), F.lit("}")).alias("document"))
 
 
 def revenue_report_document(orders: DataFrame, products: DataFrame, start, end, region: str | None = None) -> DataFrame:

@@ -156,12 +156,14 @@ def duplicate_feed_files(feed_lines: DataFrame, feed_files: DataFrame | None = N
     the smallest file of its fingerprint with an equi-join on
     (file, record_no), so no pairs of files are ever enumerated.
     """
+    # Hashes pass over nulls, so where they are is hashed too.
+    nulls = F.array(*[F.col(c).isNull() for c in FEED_FIELDS])
     hashed = feed_lines.select(
         "feed_file",
         "record_no",
         record_content().alias("content"),
-        F.xxhash64("record_no", record_content()).cast("decimal(20,0)").alias("h1"),
-        F.xxhash64(F.lit("second"), "record_no", record_content()).cast("decimal(20,0)").alias("h2"),
+        F.xxhash64("record_no", record_content(), nulls).cast("decimal(20,0)").alias("h1"),
+        F.xxhash64(F.lit("second"), "record_no", record_content(), nulls).cast("decimal(20,0)").alias("h2"),
     )
     prints = hashed.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("records"), F.sum("h1").alias("s1"), F.sum("h2").alias("s2")
@@ -184,7 +186,7 @@ def duplicate_feed_files(feed_lines: DataFrame, feed_files: DataFrame | None = N
 def feed_column_profile(feed_lines: DataFrame) -> DataFrame:
     """Missing, empty and distinct values and the longest value of each feed column."""
     long = feed_lines.select(*FEED_FIELDS).unpivot([], list(FEED_FIELDS), "column_name", "value")
-    return long.groupBy("column_name").agg(
+    profile = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("value").isNull()).alias("missing"),
         F.count_if(F.col("value") == "").alias("empty"),
@@ -192,6 +194,9 @@ def feed_column_profile(feed_lines: DataFrame) -> DataFrame:
         F.max(F.length("value")).cast("int").alias("max_chars"),
         F.max(F.octet_length("value")).cast("int").alias("max_bytes"),
     )
+    # An empty feed has its columns too.
+    columns = feed_lines.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, FEED_FIELDS))).alias("column_name"))
+    return columns.join(profile, "column_name", "left").fillna(0, ["records", "missing", "empty", "distinct_values"])
 
 
 def late_feed_records(feed_lines: DataFrame, feed_files: DataFrame, days: int = 30) -> DataFrame:

@@ -18,14 +18,14 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import revenue_sum, units_sum
+from orderlens.functions.columns import line_revenue, revenue_sum, units_sum
 from orderlens.plans.sales import (
     REPORT_END,
     REPORT_START,
+    orders_in_range,
     orders_in_range_count,
     parse_report_date,
     resolve_limit,
-    sales_lines,
 )
 from orderlens.schema import REVENUE
 from orderlens.sources.tables import open_tables
@@ -37,22 +37,26 @@ def _rank_order():
     return (F.col("total_sold").desc(), F.col("product_id").asc())
 
 
-def _lines(orders, products, start, end):
-    return sales_lines(orders, products, parse_report_date(start, "start"), parse_report_date(end, "end"))
+def _stats(orders: DataFrame, products: DataFrame, start, end, *extra_keys: str) -> DataFrame:
+    """Units and revenue per product and extra keys.
 
-
-def _stats(lines: DataFrame, *extra_keys: str) -> DataFrame:
-    return lines.groupBy("product_id", *extra_keys, "product_name", "category").agg(
+    Orders are summed up first, so a product with very many orders is a few
+    rows by the time it meets the products table. Orders of unknown products
+    drop out there.
+    """
+    kept = orders_in_range(orders, parse_report_date(start, "start"), parse_report_date(end, "end"))
+    sums = kept.withColumn("revenue", line_revenue()).groupBy("product_id", *extra_keys).agg(
         units_sum().alias("total_sold"), revenue_sum().alias("total_revenue")
     )
+    return sums.join(products.select("product_id", F.col("product_name").alias("name"), "category"), "product_id")
 
 
-def product_stats_of(lines: DataFrame) -> DataFrame:
-    return _stats(lines).withColumnRenamed("product_name", "name")
+def product_stats_of(orders: DataFrame, products: DataFrame, start, end) -> DataFrame:
+    return _stats(orders, products, start, end)
 
 
-def product_region_stats_of(lines: DataFrame) -> DataFrame:
-    return _stats(lines, "region").withColumnRenamed("product_name", "name")
+def product_region_stats_of(orders: DataFrame, products: DataFrame, start, end) -> DataFrame:
+    return _stats(orders, products, start, end, "region")
 
 
 def roll_up_regions(region_stats: DataFrame) -> DataFrame:
@@ -65,13 +69,13 @@ def roll_up_regions(region_stats: DataFrame) -> DataFrame:
 
 def product_stats(orders: DataFrame, products: DataFrame, start, end) -> DataFrame:
     """Units and revenue per product id; products sharing a name stay apart."""
-    stats = product_stats_of(_lines(orders, products, start, end))
+    stats = product_stats_of(orders, products, start, end)
     return stats.select("product_id", "name", "category", "total_sold", "total_revenue")
 
 
 def product_region_stats(orders: DataFrame, products: DataFrame, start, end) -> DataFrame:
     """Units and revenue per product id and order region."""
-    stats = product_region_stats_of(_lines(orders, products, start, end))
+    stats = product_region_stats_of(orders, products, start, end)
     return stats.select("product_id", "region", "name", "category", "total_sold", "total_revenue")
 
 
@@ -88,19 +92,19 @@ def top_within(stats: DataFrame, group: str, limit: int) -> DataFrame:
 
 def top_products_overall(orders: DataFrame, products: DataFrame, start, end, limit=None) -> DataFrame:
     n = resolve_limit(limit)
-    top = top_overall(product_stats_of(_lines(orders, products, start, end)), n)
+    top = top_overall(product_stats_of(orders, products, start, end), n)
     return top.select("rank", "product_id", "name", "category", "total_sold", "total_revenue")
 
 
 def top_products_by_category(orders: DataFrame, products: DataFrame, start, end, limit=None) -> DataFrame:
     n = resolve_limit(limit)
-    top = top_within(product_stats_of(_lines(orders, products, start, end)), "category", n)
+    top = top_within(product_stats_of(orders, products, start, end), "category", n)
     return top.select("category", "rank", "product_id", "name", "total_sold", "total_revenue")
 
 
 def top_products_by_region(orders: DataFrame, products: DataFrame, start, end, limit=None) -> DataFrame:
     n = resolve_limit(limit)
-    top = top_within(product_region_stats_of(_lines(orders, products, start, end)), "region", n)
+    top = top_within(product_region_stats_of(orders, products, start, end), "region", n)
     return top.select("region", "rank", "product_id", "name", "category", "total_sold", "total_revenue")
 
 
@@ -137,7 +141,7 @@ def top_products_report(
     if log_orders:
         count = orders_in_range_count(orders, start_date, end_date).first()["orders"]
         log.info("top products: %d orders between %s and %s", count, start_date, end_date)
-    region_stats = product_region_stats_of(sales_lines(orders, products, start_date, end_date))
+    region_stats = product_region_stats_of(orders, products, start_date, end_date)
     return report_from_region_stats(region_stats, n)
 
 

@@ -22,6 +22,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,20 +63,14 @@ class RefreshPlan:
     incoming_orders: DataFrame | None
 
 
-# Up to this many names, a file selection is an IN filter pushed into the scan.
-MAX_LISTED_FILES = 10_000
-
-
-def select_files(feed_files: DataFrame, files: Sequence[str] | None) -> DataFrame:
-    """The feed_files rows named in `files` (all rows when it is None)."""
+def select_files(feed_files: DataFrame, files: Sequence[str] | DataFrame | None) -> DataFrame:
+    """The feed_files rows named in `files`, a list or a table with a feed_file column (all rows when it is None)."""
     if files is None:
         return feed_files
-    names = sorted(set(files))
-    if len(names) <= MAX_LISTED_FILES:
-        return feed_files.where(F.col("feed_file").isin(names))
-    # A longer list is a table of names; it has one short row per file, so it is broadcast.
-    listed = feed_files.sparkSession.createDataFrame([(f,) for f in names], "feed_file string")
-    return feed_files.join(F.broadcast(listed), "feed_file", "left_semi")
+    if not isinstance(files, DataFrame):
+        names = pa.table({"feed_file": pa.array(sorted(set(files)), pa.string())})
+        files = feed_files.sparkSession.createDataFrame(names)
+    return feed_files.join(files.select("feed_file"), "feed_file", "left_semi")
 
 
 def plan_refresh(
@@ -99,8 +94,12 @@ def plan_refresh(
         F.count_if(F.col("header_width") < MIN_FEED_WIDTH).alias("narrow"),
         F.max("received_at").alias("latest"),
     ).first()
+    if files is not None:
+        wanted = files.select("feed_file").distinct().count() if isinstance(files, DataFrame) else len(set(files))
+        if wanted != int(file_stats["files"]):
+            raise FileNotFoundError(f"{wanted - int(file_stats['files'])} of the {wanted} selected feed files were never delivered")
     records = feed_lines.join(selected.select("feed_file"), "feed_file", "left_semi")
-    checked = checked_records(records, selected.select("feed_file", "received_at", "header"))
+    checked = checked_records(records, selected.select("feed_file", "received_at", "header", "header_width"))
     record_stats = checked.agg(
         F.count(F.lit(1)).alias("records"), F.count_if(F.size("rules") > 0).alias("invalid")
     ).first()
@@ -288,10 +287,6 @@ class RefreshResult:
     snapshot: Snapshot | None
 
 
-def _current(store: SnapshotStore, base: Tables | None) -> Tables:
-    return base if base is not None else store.read()
-
-
 def refresh(
     store: SnapshotStore,
     feed_lines: DataFrame,
@@ -307,13 +302,17 @@ def refresh(
     `base` supplies the current tables when the store has no snapshot yet.
     `on_stage` is called after validation and after each table is written,
     before publishing; an exception there leaves the previous snapshot in
-    place, and the unpublished folders are never read. A rejected load writes
+    place, and the unpublished folders are never read. If another load was
+    published meanwhile, PublishConflict is raised; run the load again. A rejected load writes
     nothing; it is reported in the result, or raised as RefreshRejected when
     `raise_on_reject` is set.
     """
     stage = on_stage or (lambda name: None)
+    # Published as the next version after the one read here, so a load that overlaps another fails instead of undoing it.
+    previous = store.latest()
     run = store.new_run()
-    plan = plan_refresh(feed_lines, feed_files, _current(store, base), files, load_ts)
+    current = base if base is not None else store.read(previous)
+    plan = plan_refresh(feed_lines, feed_files, current, files, load_ts)
     stage("validated")
     if not plan.accepted:
         if raise_on_reject:
@@ -326,7 +325,7 @@ def refresh(
     months = store.write_orders(plan.orders, run)
     stage("orders")
     note = {"kind": "refresh", "records": plan.records, "load_ts": str(plan.load_ts)}
-    snapshot = store.publish(Snapshot(store.next_version(), customers, products, months, note))
+    snapshot = store.publish(Snapshot(previous.version + 1 if previous else 1, customers, products, months, note))
     return RefreshResult(True, None, plan.records, snapshot)
 
 
@@ -423,5 +422,5 @@ def incremental_refresh(
     months = rewrite_months(store, previous, current.orders, plan.incoming_orders, stamp, touched, run)
     stage("orders")
     note = {"kind": "incremental refresh", "records": plan.records, "rewritten": touched, "load_ts": str(plan.load_ts)}
-    snapshot = store.publish(Snapshot(store.next_version(), customers, products, months, note))
+    snapshot = store.publish(Snapshot(previous.version + 1, customers, products, months, note))
     return RefreshResult(True, None, plan.records, snapshot)

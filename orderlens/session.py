@@ -36,8 +36,9 @@ def build_session(master: str | None = None, app_name: str = "orderlens", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    When the session has none (a local run or a test), a fresh local folder
-    is created and set, so that checkpoint() works the same way.
+    When a local session has none, a fresh local folder is created and set, so
+    that checkpoint() works the same way. On a cluster that would scatter the
+    files over the executors' own disks, so a missing setting is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -46,6 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="orderlens-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local

@@ -1,9 +1,4 @@
-"""Small tables built in the tests.
-
-The six sample orders: product, customer, category, region, date, quantity,
-price and discount as in the service's bundled sample; names and the other
-fields are made up for the tests.
-"""
+"""Small tables built in the tests; every row is made up for them."""
 
 from __future__ import annotations
 
@@ -16,25 +11,25 @@ CREATED = dt.datetime(2024, 6, 1, 0, 0, 0)
 
 SAMPLE_ORDERS = [
     # order, product, customer, region, date, qty, price, discount
-    ("1001", "P123", "C456", "North America", dt.date(2023, 12, 15), 2, "180.00", "0.10"),
-    ("1002", "P456", "C789", "Europe", dt.date(2024, 1, 3), 1, "1299.00", "0.00"),
-    ("1003", "P789", "C456", "Asia", dt.date(2024, 2, 28), 3, "59.99", "0.20"),
-    ("1004", "P123", "C101", "South America", dt.date(2024, 3, 10), 1, "180.00", "0.00"),
-    ("1005", "P234", "C789", "North America", dt.date(2024, 4, 22), 1, "349.99", "0.15"),
-    ("1006", "P456", "C101", "US", dt.date(2024, 5, 18), 2, "1299.00", "0.05"),
+    ("s1", "lamp", "buyer-a", "North", dt.date(2023, 11, 6), 4, "12.50", "0.10"),
+    ("s2", "desk", "buyer-b", "South", dt.date(2024, 1, 17), 1, "240.00", "0.25"),
+    ("s3", "mug", "buyer-a", "East", dt.date(2024, 2, 9), 6, "7.25", "0.00"),
+    ("s4", "lamp", "buyer-c", "West", dt.date(2024, 3, 21), 2, "12.50", "0.00"),
+    ("s5", "chair", "buyer-b", "North", dt.date(2024, 4, 2), 2, "85.00", "0.15"),
+    ("s6", "desk", "buyer-c", "Northern", dt.date(2024, 5, 30), 5, "240.00", "0.05"),
 ]
 
 SAMPLE_PRODUCTS = [
-    ("P123", "P123", "Shoes"),
-    ("P456", "P456", "Electronics"),
-    ("P789", "P789", "Clothing"),
-    ("P234", "P234", "Electronics"),
+    ("lamp", "Reading lamp", "Lighting"),
+    ("desk", "Oak desk", "Furniture"),
+    ("mug", "Blue mug", "Kitchen"),
+    ("chair", "Oak chair", "Furniture"),
 ]
 
 SAMPLE_CUSTOMERS = [
-    ("C456", "Made-up Customer A", "a@example.invalid", "1 Test Way, Town"),
-    ("C789", "Made-up Customer B", "b@example.invalid", "2 Test Way, Town"),
-    ("C101", "Made-up Customer C", "c@example.invalid", "3 Test Way, Town"),
+    ("buyer-a", "Made-up Customer A", "a@example.invalid", "1 Test Way, Town"),
+    ("buyer-b", "Made-up Customer B", "b@example.invalid", "2 Test Way, Town"),
+    ("buyer-c", "Made-up Customer C", "c@example.invalid", "3 Test Way, Town"),
 ]
 
 

@@ -124,14 +124,14 @@ def test_last_record_wins_and_superseded_line_still_supplies_dimensions(spark):
 def test_update_keeps_created_at_and_moves_month(spark):
     plan = _plan(
         spark,
-        [("a.csv", T1, HEADER15, [record(order_id="1001", product_id="P123", customer_id="C456", sale_date="2024-06-30")])],
+        [("a.csv", T1, HEADER15, [record(order_id="s1", product_id="lamp", customer_id="buyer-a", sale_date="2024-06-30")])],
         load_ts=T1,
     )
-    order = plan.orders.where("order_id = '1001'").first()
+    order = plan.orders.where("order_id = 's1'").first()
     assert order["sale_date"] == dt.date(2024, 6, 30)
     assert order["created_at"] == dt.datetime(2024, 6, 1)
     months = {r["month"]: (r["added"], r["removed"], r["changed"]) for r in rf.months_touched_by_refresh(plan).collect()}
-    assert months == {dt.date(2023, 12, 1): (0, 1, 0), dt.date(2024, 6, 1): (1, 0, 0)}
+    assert months == {dt.date(2023, 11, 1): (0, 1, 0), dt.date(2024, 6, 1): (1, 0, 0)}
     change = rf.refresh_change_set(plan).first()
     assert change["change"] == "update"
     assert change["changed_columns"] == ["quantity", "region", "sale_date", "shipping_cost", "unit_price"]
@@ -140,14 +140,14 @@ def test_update_keeps_created_at_and_moves_month(spark):
 def test_rename_restates_past_revenue(spark):
     plan = _plan(
         spark,
-        [("a.csv", T1, HEADER15, [record(order_id="9100", product_id="P123", category="Footwear", product_name="P123")])],
+        [("a.csv", T1, HEADER15, [record(order_id="9100", product_id="lamp", category="Lamps", product_name="Reading lamp")])],
     )
     rows = {r["category"]: (r["revenue_before"], r["revenue_after"], r["delta"]) for r in rf.category_revenue_restatement(plan, "2023-01-01", "2024-12-31").collect()}
-    assert rows["Shoes"] == (Decimal("504.0000"), Decimal("0"), Decimal("-504.0000"))
-    assert rows["Footwear"] == (Decimal("0"), Decimal("504.0000"), Decimal("504.0000"))
+    assert rows["Lighting"] == (Decimal("70.0000"), Decimal("0"), Decimal("-70.0000"))
+    assert rows["Lamps"] == (Decimal("0"), Decimal("70.0000"), Decimal("70.0000"))
     changes = rf.product_changes(plan).collect()
     assert [(c["product_id"], c["change"], c["old_category"], c["new_category"]) for c in changes] == [
-        ("P123", "update", "Shoes", "Footwear")
+        ("lamp", "update", "Lighting", "Lamps")
     ]
 
 
@@ -214,3 +214,14 @@ def test_next_record_pairing_with_one_hot_order_id(spark):
         if a[0] == b[0]:
             expected[(a[1], a[2])] = (b[1], b[2], a[3] == b[3])
     assert got == expected
+
+
+def test_a_line_break_at_the_end_breaks_the_rules(spark):
+    for field, value in (("sale_date", "2024-07-01\n"), ("quantity", "4\n"), ("unit_price", "5.00\n"), ("discount", "0.1\n")):
+        plan = _plan(spark, [("a.csv", T1, HEADER15, [record(**{field: value})])])
+        assert not plan.accepted, field
+
+
+def test_unknown_files_are_an_error(spark):
+    with pytest.raises(FileNotFoundError):
+        _plan(spark, [("a.csv", T1, HEADER15, [record()])], files=["typo.csv"])

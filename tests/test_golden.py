@@ -24,24 +24,26 @@ def _report(df):
 
 
 def test_revenue_report(tables):
+    # 4 x 12.50 x 0.90 = 45, 240 x 0.75 = 180, 6 x 7.25 = 43.50, 2 x 12.50 = 25,
+    # 2 x 85 x 0.85 = 144.50, 5 x 240 x 0.95 = 1140
     report = _report(revenue.revenue_report(*tables, START, END))
-    assert report[("total", None)] == Decimal("4712.5675")
-    assert report[("product", "P123")] == Decimal("504.0000")
-    assert report[("product", "P456")] == Decimal("3767.1000")
-    assert report[("category", "Electronics")] == Decimal("4064.5915")
-    assert report[("region", "North America")] == Decimal("621.4915")
-    assert report[("region", "US")] == Decimal("2468.1000")
+    assert report[("total", None)] == Decimal("1578.0000")
+    assert report[("product", "Reading lamp")] == Decimal("70.0000")
+    assert report[("product", "Oak desk")] == Decimal("1320.0000")
+    assert report[("category", "Furniture")] == Decimal("1464.5000")
+    assert report[("region", "North")] == Decimal("189.5000")
+    assert report[("region", "Northern")] == Decimal("1140.0000")
     assert len(report) == 1 + 4 + 3 + 5
     for dim in ("product", "category", "region"):
         assert sum(v for (d, _), v in report.items() if d == dim) == report[("total", None)]
 
 
 def test_region_filter_and_edges(tables):
-    total = revenue.revenue_total(*tables, START, END, region="North America").first()[0]
-    assert total == Decimal("621.4915")
-    edge = revenue.revenue_total(*tables, "2024-01-03", "2024-03-10").first()[0]
-    assert edge == Decimal("1622.9760")
-    assert orders_in_range_count(tables[0], "2024-01-03", "2024-03-10").first()[0] == 3
+    total = revenue.revenue_total(*tables, START, END, region="North").first()[0]
+    assert total == Decimal("189.5000")
+    edge = revenue.revenue_total(*tables, "2024-01-17", "2024-03-21").first()[0]
+    assert edge == Decimal("248.5000")
+    assert orders_in_range_count(tables[0], "2024-01-17", "2024-03-21").first()[0] == 3
 
 
 def test_empty_and_reversed_ranges(tables):
@@ -60,36 +62,36 @@ def test_unknown_region_totals_zero(tables):
 def test_top_products(tables):
     overall = ranking.top_products_overall(*tables, START, END).collect()
     assert [(r["rank"], r["product_id"], r["total_sold"]) for r in overall] == [
-        (1, "P123", 3),
-        (2, "P456", 3),
-        (3, "P789", 3),
-        (4, "P234", 1),
+        (1, "desk", 6),
+        (2, "lamp", 6),
+        (3, "mug", 6),
+        (4, "chair", 2),
     ]
     by_cat = ranking.top_products_by_category(*tables, START, END).collect()
     assert {(r["category"], r["rank"], r["product_id"]) for r in by_cat} == {
-        ("Clothing", 1, "P789"),
-        ("Electronics", 1, "P456"),
-        ("Electronics", 2, "P234"),
-        ("Shoes", 1, "P123"),
+        ("Kitchen", 1, "mug"),
+        ("Furniture", 1, "desk"),
+        ("Furniture", 2, "chair"),
+        ("Lighting", 1, "lamp"),
     }
     by_region = ranking.top_products_by_region(*tables, START, END).collect()
     got = {(r["region"], r["rank"], r["product_id"], r["total_sold"]) for r in by_region}
     assert got == {
-        ("Asia", 1, "P789", 3),
-        ("Europe", 1, "P456", 1),
-        ("North America", 1, "P123", 2),
-        ("North America", 2, "P234", 1),
-        ("South America", 1, "P123", 1),
-        ("US", 1, "P456", 2),
+        ("East", 1, "mug", 6),
+        ("South", 1, "desk", 1),
+        ("North", 1, "lamp", 4),
+        ("North", 2, "chair", 2),
+        ("West", 1, "lamp", 2),
+        ("Northern", 1, "desk", 5),
     }
 
 
 def test_limit_applies_per_group_and_ties_never_add_rows(tables):
     top = ranking.top_products_report(*tables, START, END, limit=1).collect()
     overall = [r for r in top if r["scope"] == "overall"]
-    assert [(r["rank"], r["product_id"]) for r in overall] == [(1, "P123")]
-    electronics = [r for r in top if r["scope"] == "category" and r["scope_key"] == "Electronics"]
-    assert [r["product_id"] for r in electronics] == ["P456"]
+    assert [(r["rank"], r["product_id"]) for r in overall] == [(1, "desk")]
+    furniture = [r for r in top if r["scope"] == "category" and r["scope_key"] == "Furniture"]
+    assert [r["product_id"] for r in furniture] == ["desk"]
 
 
 def test_top_n_is_prefix_of_top_n_plus_one(tables):
@@ -100,19 +102,27 @@ def test_top_n_is_prefix_of_top_n_plus_one(tables):
 
 def test_documents(tables):
     doc = json.loads(documents.revenue_report_document(*tables, START, END).first()[0])
-    assert doc["total_revenue"] == pytest.approx(4712.5675, rel=1e-12)
-    assert doc["by_category"] == pytest.approx({"Clothing": 143.976, "Electronics": 4064.5915, "Shoes": 504.0})
-    assert set(doc["by_region"]) == {"Asia", "Europe", "North America", "South America", "US"}
+    assert doc["total_revenue"] == pytest.approx(1578.0, rel=1e-12)
+    assert doc["by_category"] == pytest.approx({"Kitchen": 43.5, "Furniture": 1464.5, "Lighting": 70.0})
+    assert set(doc["by_region"]) == {"North", "South", "East", "West", "Northern"}
     top = json.loads(documents.top_products_report_document(*tables, START, END).first()[0])
-    assert [s["product_id"] for s in top["top_overall"]] == ["P123", "P456", "P789", "P234"]
+    assert [s["product_id"] for s in top["top_overall"]] == ["desk", "lamp", "mug", "chair"]
     assert top["top_overall"][0] == {
-        "product_id": "P123",
-        "name": "P123",
-        "category": "Shoes",
-        "total_sold": 3,
-        "total_revenue": 504.0,
+        "product_id": "desk",
+        "name": "Oak desk",
+        "category": "Furniture",
+        "total_sold": 6,
+        "total_revenue": 1320.0,
     }
-    assert [s["product_id"] for s in top["top_by_region"]["North America"]] == ["P123", "P234"]
+    assert [s["product_id"] for s in top["top_by_region"]["North"]] == ["lamp", "chair"]
+
+
+def test_documents_keep_null_fields_of_a_product(tables):
+    orders, products = tables
+    unnamed = products.selectExpr("product_id", "CAST(NULL AS string) AS product_name", "CAST(NULL AS string) AS category")
+    top = json.loads(documents.top_products_report_document(orders, unnamed, START, END).first()[0])
+    assert set(top["top_overall"][0]) == {"product_id", "name", "category", "total_sold", "total_revenue"}
+    assert top["top_overall"][0]["category"] is None
 
 
 @pytest.mark.parametrize("bad", [None, "", "2024-1-3", "2024-02-30", "2024/01/03", "20240103"])

@@ -138,7 +138,7 @@ def test_replay_answers_from_the_version_current_at_each_request(spark, scratch)
         spark,
         [
             # A new order for a known product, arriving before the second refresh.
-            ("a.csv", dt.datetime(2024, 7, 2), HEADER15, [record(order_id="9001", product_id="P123", unit_price="100.00", discount="0.00", sale_date="2024-06-01")]),
+            ("a.csv", dt.datetime(2024, 7, 2), HEADER15, [record(order_id="9001", product_id="lamp", unit_price="100.00", discount="0.00", sale_date="2024-06-01")]),
             # A bad file arriving after it: every later refresh is rejected.
             ("b.csv", dt.datetime(2024, 7, 4), HEADER15, [record(order_id="9002", quantity="x")]),
         ],
@@ -158,9 +158,9 @@ def test_replay_answers_from_the_version_current_at_each_request(spark, scratch)
     assert (out[2]["status"], out[2]["store_version"]) == (200, 1)
     assert out[3]["total_revenue"] == before + 100
     assert (out[4]["status"], out[4]["store_version"]) == (500, 1)
-    # Version 1 holds order 9001, so P123 has two units in 2024, not one.
+    # Version 1 holds order 9001, so the lamp has three units in 2024, not two.
     assert [(s["rank"], s["product_id"], s["total_sold"]) for s in out[5]["top_overall"]] == [
-        (1, "P456", 3),
-        (2, "P789", 3),
-        (3, "P123", 2),
+        (1, "desk", 6),
+        (2, "mug", 6),
+        (3, "lamp", 3),
     ]

@@ -20,14 +20,14 @@ def store(spark, scratch):
 
 def test_orders_are_stored_by_month(store):
     months = sorted(store.latest().months)
-    assert months == ["2023-12-01", "2024-01-01", "2024-02-01", "2024-03-01", "2024-04-01", "2024-05-01"]
+    assert months == ["2023-11-01", "2024-01-01", "2024-02-01", "2024-03-01", "2024-04-01", "2024-05-01"]
 
 
 def test_date_range_reads_only_matching_months(store):
     orders = store.read(start=dt.date(2024, 2, 10), end=dt.date(2024, 3, 31)).orders
     files = orders.inputFiles()
     assert files and all("sale_month=2024-02-01" in f or "sale_month=2024-03-01" in f for f in files)
-    assert sorted(r["order_id"] for r in orders.collect()) == ["1003", "1004"]
+    assert sorted(r["order_id"] for r in orders.collect()) == ["s3", "s4"]
 
 
 def test_a_version_is_published_once(store):
@@ -41,3 +41,22 @@ def test_rejected_load_can_raise(spark, store):
     with pytest.raises(rf.RefreshRejected):
         rf.refresh(store, lines, files, raise_on_reject=True)
     assert store.versions() == [1]
+
+
+def test_a_load_that_overlaps_another_fails(spark, scratch):
+    from orderlens.plans.refresh import refresh
+    from orderlens.sources.snapshots import PublishConflict, SnapshotStore
+
+    store = SnapshotStore(spark, scratch)
+    store.import_tables(sample_customers(spark), sample_products(spark), sample_orders(spark))
+    one = feed(spark, [("a.csv", dt.datetime(2024, 7, 1), HEADER15, [record(order_id="one")])])
+    two = feed(spark, [("b.csv", dt.datetime(2024, 7, 2), HEADER15, [record(order_id="two")])])
+
+    def meanwhile(stage):
+        if stage == "orders":
+            refresh(store, *two)
+
+    with pytest.raises(PublishConflict):
+        refresh(store, *one, on_stage=meanwhile)
+    refresh(store, *one)
+    assert {"one", "two"} <= {r.order_id for r in store.read().orders.collect()}
