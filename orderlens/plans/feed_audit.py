@@ -20,6 +20,7 @@ from orderlens.operators.validation import (
     typed_records,
 )
 from orderlens.schema import FEED_FIELDS, MIN_FEED_WIDTH
+from orderlens.session import work_folder
 from orderlens.sources.tables import open_tables
 
 
@@ -95,6 +96,16 @@ def quarantine_rejected_files(feed_lines: DataFrame, feed_files: DataFrame) -> D
     return records.select("feed_file", "record_no", "order_id", "reason", rules.alias("rules"))
 
 
+def write_quarantine(feed_lines: DataFrame, feed_files: DataFrame, path: str) -> DataFrame:
+    """quarantine_rejected_files, written as a table of its own at `path` and read back.
+
+    The feed itself stays as it is, so its accepted files can still be loaded.
+    """
+    records = quarantine_rejected_files(feed_lines, feed_files)
+    records.write.parquet(path)
+    return feed_lines.sparkSession.read.schema(records.schema).parquet(path)
+
+
 def duplicate_order_ids(feed_lines: DataFrame) -> DataFrame:
     """Order ids on two or more records: how many records, distinct versions and files."""
     grouped = feed_lines.groupBy("order_id").agg(
@@ -105,39 +116,24 @@ def duplicate_order_ids(feed_lines: DataFrame) -> DataFrame:
     return grouped.where(F.col("records") >= 2)
 
 
-def superseded_feed_records(feed_lines: DataFrame, partitions: int | None = None) -> DataFrame:
+def superseded_feed_records(feed_lines: DataFrame) -> DataFrame:
     """Records a later record with the same order id overrides, paired with the next one.
 
-    A window partitioned by order id would sort all records of one id in one
-    task. Instead the records are range-partitioned on (order_id, feed_file,
-    record_no), so a hot id is split across partitions at record boundaries.
-    The next record is found with `lead` inside each partition, and the last
-    row of a partition takes the first row of the next non-empty partition
-    (a table with one row per partition) when it has the same order id.
+    The next record is looked for within the file first. The last record of
+    an order id in a file is followed by the id's first record in the next
+    file that has it; these are found on a table with one row per id and file.
+    So no task sorts more than one file's records of an id.
     """
-    n = partitions or int(feed_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = feed_lines.select(
-        "order_id", "feed_file", "record_no", record_content().alias("content")
-    )
-    ranged = keyed.repartitionByRange(n, "order_id", "feed_file", "record_no").withColumn(
-        "_part", F.spark_partition_id()
+    follower = F.struct("feed_file", "record_no", record_content().alias("content"))
+    in_file = Window.partitionBy("order_id", "feed_file").orderBy("record_no")
+    records = feed_lines.select(
+        "order_id", "feed_file", "record_no", record_content().alias("content"), F.lead(follower).over(in_file).alias("_next")
     )
-    follower = F.struct("order_id", "feed_file", "record_no", "content")
-    in_part = Window.partitionBy("_part").orderBy("order_id", "feed_file", "record_no")
-    with_next = ranged.withColumn("_next", F.lead(follower).over(in_part))
-
-    firsts = ranged.groupBy("_part").agg(
-        F.min(F.struct("order_id", "feed_file", "record_no", "content")).alias("_first")
-    )
-    # One row per partition: each partition's first row, seen from the partition before it.
-    handoff = firsts.select(
-        F.lag("_part").over(Window.orderBy("_part")).alias("_part"), F.col("_first").alias("_handoff")
-    ).where(F.col("_part").isNotNull())
-    patched = with_next.join(F.broadcast(handoff), "_part", "left").withColumn(
-        "_next", F.coalesce(F.col("_next"), F.col("_handoff"))
-    )
-    paired = patched.where(F.col("_next").isNotNull() & (F.col("_next.order_id") == F.col("order_id")))
-    return paired.select(
+    firsts = feed_lines.groupBy("order_id", "feed_file").agg(F.min_by(follower, "record_no").alias("_first"))
+    files = Window.partitionBy("order_id").orderBy("feed_file")
+    next_files = firsts.select("order_id", "feed_file", F.lead("_first").over(files).alias("_next_file"))
+    paired = records.join(next_files, ["order_id", "feed_file"]).withColumn("_next", F.coalesce("_next", "_next_file"))
+    return paired.where(F.col("_next").isNotNull()).select(
         "feed_file",
         "record_no",
         "order_id",
@@ -175,7 +171,7 @@ def duplicate_feed_files(feed_lines: DataFrame, feed_files: DataFrame | None = N
     mine = hashed.join(candidates.select("feed_file", "copy_of", "records"), "feed_file", "inner")
     theirs = hashed.select(
         F.col("feed_file").alias("copy_of"), "record_no", F.col("content").alias("their_content")
-    )
+    ).join(candidates.select("copy_of"), "copy_of", "left_semi")
     matched = mine.join(theirs, ["copy_of", "record_no"], "inner").where(
         F.col("content").eqNullSafe(F.col("their_content"))
     )
@@ -441,7 +437,7 @@ def run_feed_file_audit(spark, folder: str) -> DataFrame:
 
 def run_quarantine_rejected_files(spark, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
-    return quarantine_rejected_files(t.feed_lines, t.feed_files)
+    return write_quarantine(t.feed_lines, t.feed_files, work_folder(spark, "quarantine"))
 
 
 def run_duplicate_order_ids(spark, folder: str) -> DataFrame:

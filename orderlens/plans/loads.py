@@ -74,11 +74,13 @@ def run_refresh_after_stop(spark: SparkSession, folder: str, stop_at: str = "pro
     return store.read().orders
 
 
-def accepted_files(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the feed files a load would accept, in path order (file metadata only)."""
+def accepted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed files a load would accept, written once so that the feed is not audited again."""
     t = open_tables(spark, folder)
-    accepted = file_outcomes(t.feed_lines, t.feed_files).where(F.col("outcome") == "accepted")
-    return [r["feed_file"] for r in accepted.select("feed_file").orderBy("feed_file").collect()]
+    accepted = file_outcomes(t.feed_lines, t.feed_files).where(F.col("outcome") == "accepted").select("feed_file")
+    path = work_folder(spark, "accepted-files")
+    accepted.write.parquet(path)
+    return spark.read.schema(accepted.schema).parquet(path)
 
 
 def run_refresh_accepted_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ from orderlens.schema import (
     PRODUCT_COLUMNS,
     REVENUE,
 )
-from orderlens.sources.snapshots import Snapshot, SnapshotStore, Tables
+from orderlens.sources.snapshots import Snapshot, SnapshotStore, Tables, following
 
 log = logging.getLogger("orderlens.refresh")
 
@@ -308,7 +308,6 @@ def refresh(
     `raise_on_reject` is set.
     """
     stage = on_stage or (lambda name: None)
-    # Published as the next version after the one read here, so a load that overlaps another fails instead of undoing it.
     previous = store.latest()
     run = store.new_run()
     current = base if base is not None else store.read(previous)
@@ -325,7 +324,7 @@ def refresh(
     months = store.write_orders(plan.orders, run)
     stage("orders")
     note = {"kind": "refresh", "records": plan.records, "load_ts": str(plan.load_ts)}
-    snapshot = store.publish(Snapshot(previous.version + 1 if previous else 1, customers, products, months, note))
+    snapshot = store.publish(following(previous, customers, products, months, note))
     return RefreshResult(True, None, plan.records, snapshot)
 
 
@@ -422,5 +421,5 @@ def incremental_refresh(
     months = rewrite_months(store, previous, current.orders, plan.incoming_orders, stamp, touched, run)
     stage("orders")
     note = {"kind": "incremental refresh", "records": plan.records, "rewritten": touched, "load_ts": str(plan.load_ts)}
-    snapshot = store.publish(Snapshot(previous.version + 1, customers, products, months, note))
+    snapshot = store.publish(following(previous, customers, products, months, note))
     return RefreshResult(True, None, plan.records, snapshot)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import line_revenue
@@ -21,10 +21,9 @@ from orderlens.sources.tables import open_tables
 
 DEFAULT_LIMIT = 10
 
-# Date range the folder-level runners report on: every stored sale date and
-# every date a feed can carry.
-REPORT_START = "2021-01-01"
-REPORT_END = "2024-12-31"
+# Date range the folder-level runners report on: every date an order can have.
+REPORT_START = "0001-01-01"
+REPORT_END = "9999-12-31"
 
 _DATE_ARGUMENT = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
@@ -57,12 +56,17 @@ def resolve_limit(value: object = None) -> int:
     return DEFAULT_LIMIT
 
 
+def date_literal(day: dt.date) -> Column:
+    """A date of any year; F.lit takes none before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def date_range_filter(start: dt.date | None, end: dt.date | None, column: str = "sale_date"):
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col(column) >= F.lit(start))
+        cond = cond & (F.col(column) >= date_literal(start))
     if end is not None:
-        cond = cond & (F.col(column) <= F.lit(end))
+        cond = cond & (F.col(column) <= date_literal(end))
     return cond
 
 

@@ -36,6 +36,9 @@ from orderlens.schema import CUSTOMERS, ORDER_COLUMNS, ORDERS, PRODUCTS
 NULL_MONTH = "null"
 _HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
+#: Notes that a job finds its place by, so every later snapshot repeats them.
+PLACE_NOTES = ("stream_batch", "file_outcomes")
+
 
 class PublishConflict(RuntimeError):
     """Another writer published the same snapshot version first."""
@@ -70,6 +73,18 @@ class Snapshot:
         return Snapshot(doc["version"], doc["customers"], doc["products"], dict(doc["months"]), dict(doc.get("note", {})))
 
 
+def following(previous: Snapshot | None, customers: str, products: str, months: dict[str, str], note: dict) -> Snapshot:
+    """The snapshot after `previous`, the one its writer read.
+
+    If another one was published meanwhile, publishing this one fails instead
+    of undoing it.
+    """
+    if previous is None:
+        return Snapshot(1, customers, products, months, note)
+    places = {key: previous.note[key] for key in PLACE_NOTES if key in previous.note}
+    return Snapshot(previous.version + 1, customers, products, months, places | note)
+
+
 @dataclass(frozen=True)
 class Tables:
     customers: DataFrame
