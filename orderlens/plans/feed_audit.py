@@ -20,7 +20,7 @@ from orderlens.operators.validation import (
     typed_records,
 )
 from orderlens.schema import FEED_FIELDS, MIN_FEED_WIDTH
-from orderlens.session import work_folder
+from orderlens.session import written
 from orderlens.sources.tables import open_tables
 
 
@@ -96,16 +96,6 @@ def quarantine_rejected_files(feed_lines: DataFrame, feed_files: DataFrame) -> D
     return records.select("feed_file", "record_no", "order_id", "reason", rules.alias("rules"))
 
 
-def write_quarantine(feed_lines: DataFrame, feed_files: DataFrame, path: str) -> DataFrame:
-    """quarantine_rejected_files, written as a table of its own at `path` and read back.
-
-    The feed itself stays as it is, so its accepted files can still be loaded.
-    """
-    records = quarantine_rejected_files(feed_lines, feed_files)
-    records.write.parquet(path)
-    return feed_lines.sparkSession.read.schema(records.schema).parquet(path)
-
-
 def duplicate_order_ids(feed_lines: DataFrame) -> DataFrame:
     """Order ids on two or more records: how many records, distinct versions and files."""
     grouped = feed_lines.groupBy("order_id").agg(
@@ -436,8 +426,9 @@ def run_feed_file_audit(spark, folder: str) -> DataFrame:
 
 
 def run_quarantine_rejected_files(spark, folder: str) -> DataFrame:
+    """Writes the records to a table of their own. The feed stays as it is, so accepted files can still be loaded."""
     t = open_tables(spark, folder)
-    return write_quarantine(t.feed_lines, t.feed_files, work_folder(spark, "quarantine"))
+    return written(quarantine_rejected_files(t.feed_lines, t.feed_files), "quarantine")
 
 
 def run_duplicate_order_ids(spark, folder: str) -> DataFrame:

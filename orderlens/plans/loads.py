@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.plans import refresh as rf
 from orderlens.plans.feed_audit import FEED_FILE_AUDIT_SQL, checked_sql, file_outcomes
 from orderlens.plans.sales import REPORT_END, REPORT_START
-from orderlens.session import work_folder
+from orderlens.session import work_folder, written
 from orderlens.sources.snapshots import SnapshotStore, Tables
 from orderlens.sources.tables import open_tables
 
@@ -78,9 +78,7 @@ def accepted_files(spark: SparkSession, folder: str) -> DataFrame:
     """The feed files a load would accept, written once so that the feed is not audited again."""
     t = open_tables(spark, folder)
     accepted = file_outcomes(t.feed_lines, t.feed_files).where(F.col("outcome") == "accepted").select("feed_file")
-    path = work_folder(spark, "accepted-files")
-    accepted.write.parquet(path)
-    return spark.read.schema(accepted.schema).parquet(path)
+    return written(accepted, "accepted-files")
 
 
 def run_refresh_accepted_files(spark: SparkSession, folder: str) -> DataFrame:

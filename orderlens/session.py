@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, skew handling splits hot
@@ -59,3 +59,10 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run's output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/orderlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """df, written once to a new work folder and read back, so that later steps don't repeat what led to it."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

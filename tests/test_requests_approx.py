@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import assert_same, duck
 from orderlens.plans import approx, ranking, requests, revenue
 from orderlens.plans.sales import sales_lines
 from orderlens.sources.tables import open_tables
@@ -164,3 +166,10 @@ def test_replay_answers_from_the_version_current_at_each_request(spark, scratch)
         (2, "mug", 6),
         (3, "lamp", 3),
     ]
+
+
+def test_batch_rankings_with_very_short_candidate_lists(spark, data_root, monkeypatch):
+    """Rankings that the first lists leave open are settled by longer ones."""
+    monkeypatch.setattr(requests, "FIRST_CANDIDATES", 2)
+    folder = os.path.join(data_root, "odd")
+    assert_same(requests.run_top_products_report_batch(spark, folder), duck(folder), requests.TOP_PRODUCTS_REPORT_BATCH_SQL)
