@@ -29,10 +29,10 @@ def _entries_for(dimension: str) -> F.Column:
     return F.collect_list(F.when(keep, F.struct(F.col("key"), F.col("value"))))
 
 
-def nest_revenue(report: DataFrame) -> DataFrame:
-    """One row: total_revenue and the three key-to-revenue maps."""
+def nest_revenue(report: DataFrame, *by: str) -> DataFrame:
+    """One row, or one for each value of the `by` columns: total_revenue and the three key-to-revenue maps."""
     valued = report.withColumn("value", F.col("total_revenue").cast("double"))
-    return valued.agg(
+    return valued.groupBy(*by).agg(
         F.coalesce(F.max(F.when(F.col("dimension") == "total", F.col("value"))), F.lit(0.0)).alias(
             "total_revenue"
         ),
@@ -42,8 +42,8 @@ def nest_revenue(report: DataFrame) -> DataFrame:
     )
 
 
-def report_json(nested: DataFrame) -> DataFrame:
-    """A nested report row as one JSON document.
+def report_json(nested: DataFrame, *by: str) -> DataFrame:
+    """A nested report row as one JSON document, beside its `by` columns.
 
     Null columns of the row are left out; inside them every field stays, null or not.
     """
@@ -52,7 +52,8 @@ def report_json(nested: DataFrame) -> DataFrame:
         listed = F.to_json(F.array(F.col(name)), {"ignoreNullFields": "false"})
         return F.when(F.col(name).isNotNull(), F.concat(F.lit(f'"{name}":'), F.substring(listed, F.lit(2), F.length(listed) - 2)))
 
-    return nested.select(F.concat(F.lit("{"), F.concat_ws(",", *map(entry, nested.columns)), F.lit("}")).alias("document"))
+    fields = [entry(name) for name in nested.columns if name not in by]
+    return nested.select(*by, F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}")).alias("document"))
 
 
 def revenue_report_document(orders: DataFrame, products: DataFrame, start, end, region: str | None = None) -> DataFrame:
@@ -69,15 +70,15 @@ def _stat() -> F.Column:
     )
 
 
-def nest_top_products(report: DataFrame) -> DataFrame:
-    """One row: top_overall and the per-category and per-region rankings.
+def nest_top_products(report: DataFrame, *by: str) -> DataFrame:
+    """One row, or one for each value of the `by` columns: top_overall and the per-category and per-region rankings.
 
     Each group's list is built from at most N rows, ordered by rank.
     """
     keyed = report.where(F.col("scope") == "overall").union(
         report.where((F.col("scope") != "overall") & F.col("scope_key").isNotNull())
     )
-    lists = keyed.groupBy("scope", "scope_key").agg(
+    lists = keyed.groupBy(*by, "scope", "scope_key").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("rank", _stat().alias("stat")))), lambda x: x["stat"]).alias(
             "stats"
         )
@@ -88,7 +89,7 @@ def nest_top_products(report: DataFrame) -> DataFrame:
         entries = F.collect_list(F.when(F.col("scope") == scope, F.struct(F.col("scope_key"), F.col("stats"))))
         return _non_empty_map(entries)
 
-    nested = lists.agg(
+    nested = lists.groupBy(*by).agg(
         overall.alias("top_overall"),
         grouped("category").alias("top_by_category"),
         grouped("region").alias("top_by_region"),

@@ -87,9 +87,14 @@ def feed_file_audit(feed_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
     return file_outcomes(feed_lines, feed_files)
 
 
-def quarantine_rejected_files(feed_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
-    """Every record of a rejected file, with the file's reason and its own broken rules."""
-    rejected = file_outcomes(feed_lines, feed_files).where(F.col("outcome") == "rejected").select("feed_file", "reason")
+def quarantine_rejected_files(feed_lines: DataFrame, feed_files: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+    """Every record of a rejected file, with the file's reason and its own broken rules.
+
+    outcomes: the result of file_outcomes, where it is known already.
+    """
+    if outcomes is None:
+        outcomes = file_outcomes(feed_lines, feed_files)
+    rejected = outcomes.where(F.col("outcome") == "rejected").select("feed_file", "reason")
     checked = checked_records(feed_lines, feed_files)
     records = checked.join(rejected, "feed_file", "inner")
     rules = F.array_sort(F.array_distinct(F.transform("rules", lambda r: r["rule"])))

@@ -59,9 +59,9 @@ def product_region_stats_of(orders: DataFrame, products: DataFrame, start, end)
     return _stats(orders, products, start, end, "region")
 
 
-def roll_up_regions(region_stats: DataFrame) -> DataFrame:
-    """product_stats from product_region_stats: sums over regions per product."""
-    return region_stats.groupBy("product_id", "name", "category").agg(
+def roll_up_regions(region_stats: DataFrame, *by: str) -> DataFrame:
+    """product_stats from product_region_stats: sums over regions per product and `by` columns."""
+    return region_stats.groupBy(*by, "product_id", "name", "category").agg(
         F.sum("total_sold").cast("bigint").alias("total_sold"),
         F.sum("total_revenue").cast(REVENUE).alias("total_revenue"),
     )
@@ -85,7 +85,7 @@ def top_overall(stats: DataFrame, limit: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*_rank_order())))
 
 
-def top_within(stats: DataFrame, group: str, limit: int) -> DataFrame:
+def top_within(stats: DataFrame, group: str | list[str], limit: int) -> DataFrame:
     window = Window.partitionBy(group).orderBy(*_rank_order())
     return stats.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= F.lit(limit))
 

@@ -65,20 +65,20 @@ _DIMENSIONS = ("product_name", "category", "region")
 _DIMENSION_LABELS = {"product_name": "product", "category": "category", "region": "region"}
 
 
-def report_from_cells(cells: DataFrame) -> DataFrame:
-    """Long-form report (dimension, key, total_revenue) from revenue cells.
+def report_from_cells(cells: DataFrame, *by: str) -> DataFrame:
+    """Long-form report (dimension, key, total_revenue) from revenue cells, one for each value of the `by` columns.
 
-    The total row is a global aggregate, so it exists even when there are no
-    cells. The three breakdowns are grouping sets over the cells; grouping_id
+    Without `by` the total row is a global aggregate, so it exists even when
+    there are no cells. The three breakdowns are grouping sets over the cells; grouping_id
     tells a breakdown's own null key apart from the rolled-up columns.
     """
-    total = cells.agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE).alias("total_revenue")).select(
-        F.lit("total").alias("dimension"), F.lit(None).cast("string").alias("key"), "total_revenue"
+    total = cells.groupBy(*by).agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE).alias("total_revenue")).select(
+        *by, F.lit("total").alias("dimension"), F.lit(None).cast("string").alias("key"), "total_revenue"
     )
-    grouped = cells.groupingSets([[d] for d in _DIMENSIONS], *_DIMENSIONS).agg(
+    grouped = cells.groupingSets([[*by, d] for d in _DIMENSIONS], *by, *_DIMENSIONS).agg(
         F.sum("revenue").cast(REVENUE).alias("total_revenue"), F.grouping_id().alias("gid")
     )
-    # grouping_id sets a bit for every column rolled up; the first column is the high bit.
+    # grouping_id sets a bit for every column rolled up; the first column is the high bit. `by` columns never are.
     width = len(_DIMENSIONS)
     dimension = None
     key = None
@@ -87,7 +87,7 @@ def report_from_cells(cells: DataFrame) -> DataFrame:
         label = _DIMENSION_LABELS[column]
         dimension = F.when(F.col("gid") == gid, F.lit(label)) if dimension is None else dimension.when(F.col("gid") == gid, F.lit(label))
         key = F.when(F.col("gid") == gid, F.col(column)) if key is None else key.when(F.col("gid") == gid, F.col(column))
-    breakdowns = grouped.select(dimension.alias("dimension"), key.alias("key"), "total_revenue")
+    breakdowns = grouped.select(*by, dimension.alias("dimension"), key.alias("key"), "total_revenue")
     return total.unionByName(breakdowns)
 
 
