@@ -124,36 +124,37 @@ def _maybe_repeated(cells: np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """(id, at): each window of docs (id, text) that also starts in a document with a smaller id; at: its first word."""
+    """(id, key, at): each window of docs (id, key, text) that also starts in a document with a smaller id; at: its first word."""
     docs = docs.where("id is not null")
     spark = docs.sparkSession
     sketch = spark.sparkContext.broadcast(repeated_cells(docs.select("text"), size))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for start, _, words in word_slices(batch.column(1)):
+            ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for start, _, words in word_slices(batch.column(2)):
                 text_of, hashes = words.text_of, words.hashes()
                 at = np.flatnonzero(_windows(text_of, size))
                 at = at[_maybe_repeated(window_cells(hashes, size)[at], sketch.value)]
                 first, second = window_hashes(hashes, size), window_hashes(mix(hashes), size)
                 owner = text_of[at]
-                columns = [ids[start + owner], at - words.first[owner], first[at].view(np.int64), (second[at] >> np.uint64(33)).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2]), pa.array(columns[3])], ["id", "at", "h1", "h2"])
+                places = (at - words.first[owner]).astype(np.int32)
+                columns = [ids[start + owner], keys[start + owner], places, first[at].view(np.int64), (second[at] >> np.uint64(33)).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "key", "at", "h1", "h2"])
 
-    windows = staged(docs.select("id", "text").mapInArrow(candidates, "id long, at int, h1 long, h2 int"), "passages")
+    windows = staged(docs.select("id", "key", "text").mapInArrow(candidates, "id long, key int, at int, h1 long, h2 int"), "passages")
     # The two hashes together have 95 bits: equal pairs are equal words.
     first = windows.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     # As a table of its own, so that Spark can split the join at a window that very many documents share.
     first = staged(first.drop("n"), "passages")
-    return windows.join(first, ["h1", "h2"]).where("id > first").select("id", "at")
+    return windows.join(first, ["h1", "h2"]).where("id > first").select("id", "key", "at")
 
 
 def later_copies(docs: DataFrame) -> DataFrame:
-    """Ids of the documents (id, text) whose whole text a document with a smaller id has too."""
-    prints = staged(docs.where("id is not null and text is not null").select("id", F.sha2("text", 256).alias("print")), "passages")
+    """(id, key) of the documents (id, key, text) whose whole text a document with a smaller id has too."""
+    prints = staged(docs.where("id is not null and text is not null").select("id", "key", F.sha2("text", 256).alias("print")), "passages")
     first = prints.groupBy("print").agg(F.min("id").alias("first"))
-    return staged(prints.join(first, "print").where("id > first").select("id").distinct(), "passages")
+    return staged(prints.join(first, "print").where("id > first").select("id", "key").distinct(), "passages")
 
 
 def remove_repeated_passages(
@@ -163,14 +164,16 @@ def remove_repeated_passages(
 
     Null and empty texts have no words. Texts shorter than a window stay as
     they are. A row without an id has no place in the order: it keeps all
-    words and removes none elsewhere. Rows with the same id and text are
-    treated alike, and none of them removes the others' words. Other columns
-    are ignored.
+    words and removes none elsewhere. Rows with the same id don't remove each
+    other's words, whether their texts differ or not. Other columns are
+    ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    # Tells the texts of a repeated id apart.
+    docs = docs.withColumn("key", F.hash("text"))
     # All windows of a later copy repeat, and the first copy stands for it towards other documents.
-    docs = docs.join(later_copies(docs).withColumn("copy", F.lit(True)), "id", "left")
-    removed = repeated_windows(docs.where("copy is null"), size).groupBy("id").agg(F.collect_set("at").alias("starts"))
+    docs = docs.join(later_copies(docs).withColumn("copy", F.lit(True)), ["id", "key"], "left")
+    removed = repeated_windows(docs.where("copy is null"), size).groupBy("id", "key").agg(F.collect_set("at").alias("starts"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,7 +201,7 @@ def remove_repeated_passages(
                 ["id", "n_words", "n_removed", "text"],
             )
 
-    result = docs.join(removed, "id", "left").mapInArrow(keep, "id long, n_words long, n_removed long, text string")
+    result = docs.join(removed, ["id", "key"], "left").select("id", "text", "copy", "starts").mapInArrow(keep, "id long, n_words long, n_removed long, text string")
     return result.withColumnsRenamed({"id": id_column, "text": text_column})
 
 

@@ -45,6 +45,13 @@ def test_removal_by_definition(spark):
     assert sorted((r[0] if r[0] is not None else -1, *r[1:]) for r in found) == plain(rows)
 
 
+def test_texts_of_a_repeated_id_stay_apart(spark):
+    passage, other = " ".join(f"p{i}" for i in range(15)), " ".join(f"o{i}" for i in range(60))
+    rows = [(1, passage), (2, "short"), (2, f"{other} {passage}"), (2, passage), (2, other)]
+    found = rp.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == sorted([(1, 15, 0, passage), (2, 1, 0, "short"), (2, 75, 15, other), (2, 15, 15, ""), (2, 60, 0, other)])
+
+
 def test_full_sketch_changes_nothing(spark, monkeypatch):
     rows = sample()
     monkeypatch.setattr(rp, "repeated_cells", lambda texts, size: np.full(1 << 25, 255, np.uint8))
