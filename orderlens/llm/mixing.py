@@ -19,7 +19,7 @@ from orderlens.llm.staging import staged
 SEED = 17
 
 
-def uniform(seed: int, *columns: str) -> Column:
+def uniform(seed: int, *columns: str | Column) -> Column:
     """A number from 0 up to but not including 1, hashed from the columns."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) * F.lit(2.0**-53)
 
@@ -67,17 +67,19 @@ def mix_sources(
     isn't named gets none, and without weights all sources get the same.
     size: length of the result over that of docs. A null source is a source
     of its own. Null and empty texts count as one character. Rows with the
-    same id are repeated alike; rows without an id count as one id. Columns
-    stay as they are.
+    same id are repeated alike, and so are rows without an id that have the
+    same text. Columns stay as they are.
     """
     rates = repetition_rates(docs, weights, size, source_column, text_column)
     steps = staged(rates.select("source", poisson_steps(F.col("rate")).alias("steps")), "mixing")
     steps = steps.withColumnsRenamed({"source": "_source", "steps": "_steps"})
-    chance = uniform(seed, id_column, source_column)
+    # Hashes pass over nulls, so the text only counts where there is no id.
+    unnamed = F.when(F.col(id_column).isNull(), F.col(text_column))
+    chance = uniform(seed, id_column, unnamed, source_column)
     mixed = docs.join(steps, F.col(source_column).eqNullSafe(F.col("_source")))
     mixed = mixed.withColumn("_count", F.size(F.filter("_steps", lambda step: step <= chance)))
     mixed = mixed.where("_count > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
-    mixed = mixed.withColumn("_place", F.xxhash64(F.lit(seed + 1), id_column, "_copy"))
+    mixed = mixed.withColumn("_place", F.xxhash64(F.lit(seed + 1), id_column, unnamed, "_copy"))
     return mixed.repartition("_place").sortWithinPartitions("_place").select(*docs.columns)
 
 

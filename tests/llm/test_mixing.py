@@ -36,6 +36,13 @@ def test_target_shares(spark):
     assert counts[0] == counts[1]
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, f"text {i}", "a", 0) for i in range(2000)], SCHEMA)
+    mixed = mix_sources(docs)
+    assert 1800 < mixed.count() < 2200
+    assert 1100 < mixed.distinct().count() < 1430  # 1 - 1/e of them
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a", None), (1, None, "a", None), (None, "", "a", 1), (2, "text", None, 1)]
     docs = spark.createDataFrame(rows, SCHEMA)
