@@ -48,11 +48,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    A document without an id can't be told from others and stays.
+    A document without an id can't be told from others and stays. Of repeated
+    rows one stays; an id with several texts keeps them all if one of them is
+    the first of its group.
     """
     groups = near_duplicates(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi")
+    named = named.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"])
     return named.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 

@@ -7,6 +7,14 @@ import numpy as np
 import corpus_pipeline
 
 
+def test_texts_of_a_repeated_id_are_kept(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in ("a", "b", "c")]
+    rows = [(1, texts[0]), (2, texts[1]), (2, texts[2]), (2, texts[2]), (3, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(1, texts[0]), (2, texts[1]), (2, texts[2])]
+
+
 def test_stages(spark, scratch):
     rng = np.random.default_rng(12)
     words = [f"word{i}" for i in range(500)]
