@@ -1,11 +1,12 @@
 """Find benchmark items inside training documents, edited copies included.
 
-Candidates come from seeds: runs of four words of an item that are rare in
-the corpus. Among every four neighbouring runs of an item the rarest is a
-seed, so any seven words that a document kept unchanged lead to it, while
-common phrases do not. Each candidate passage is then aligned with the item
-word by word (Smith-Waterman), which allows for changed, added and dropped
-words.
+Each candidate passage is aligned with the item word by word (Smith-Waterman),
+which allows for changed, added and dropped words. Candidates come from seeds,
+pairs of neighbouring words, chosen so that no copy is missed: each edit costs
+a point and breaks the copy into one more piece, so a copy that scores n
+points keeps at least n - 1 of the item's word pairs. With all but n - 2 of
+the pairs as seeds, every copy holds one. The n - 2 left out are the most
+common in the corpus, so common phrases lead to few candidates.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.words import Words, slices, split_words, text_bytes, window_hashes
 
-SEED_WORDS = 4
-SEED_EVERY = 4
+SEED_WORDS = 2
+
+#: Fewer points than this, that is matching words less edits, are no copy of anything.
+LEAST_SCORE = 4
 
 #: An item is found where the alignment reaches this share of the item's own length; see align().
 LEAST_SHARE = 0.6
@@ -59,19 +62,30 @@ class Lookup:
 
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items: their ids, and each one's word hashes."""
+    """Benchmark items: their ids, each one's word hashes and word pairs, and the score that a copy reaches."""
 
     ids: list
     words: list[np.ndarray]
-
-    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, item and first word of every run of SEED_WORDS words."""
-        found = [window_hashes(w, SEED_WORDS) for w in self.words]
-        counts = [len(f) for f in found]
+    pairs: list[np.ndarray]
+    least: np.ndarray
+
+    @classmethod
+    def of(cls, ids: list, words: list[np.ndarray], least_share: float) -> Items:
+        lengths = np.array([len(w) for w in words], np.int64)
+        least = np.maximum(np.ceil(least_share * lengths), LEAST_SCORE).astype(np.int64)
+        return cls(ids, words, [window_hashes(w, SEED_WORDS) for w in words], least)
+
+    def seeds(self, values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, item and first word of every seed; counts: how often each of the sorted values is in the corpus."""
+        chosen = []
+        for pairs, least in zip(self.pairs, self.least.tolist(), strict=True):
+            n = counts[np.searchsorted(values, pairs)]
+            rarest = np.argsort(n, kind="stable")[: max(len(pairs) - least + 2, 0)]
+            chosen.append(rarest[n[rarest] > 0])
         return (
-            np.concatenate([*found, np.zeros(0, np.uint64)]),
-            np.repeat(np.arange(len(found)), counts),
-            np.concatenate([*(np.arange(n) for n in counts), np.zeros(0, np.int64)]),
+            np.concatenate([*(pairs[c] for pairs, c in zip(self.pairs, chosen, strict=True)), np.zeros(0, np.uint64)]),
+            np.repeat(np.arange(len(chosen)), [len(c) for c in chosen]),
+            np.concatenate([*chosen, np.zeros(0, np.int64)]),
         )
 
 
@@ -115,7 +129,6 @@ class Matcher:
     hashes: np.ndarray
     item: np.ndarray
     place: np.ndarray
-    least_share: float
 
     def matches(self, column: pa.Array) -> list[tuple[int, int, float, int, int]]:
         """(text, item, share, first word, end) for every item found in a text, at its best place."""
@@ -125,7 +138,8 @@ class Matcher:
         for a, _, words in folded_words(column):
             hashes = words.hashes()
             text_of = words.text_of
-            at, value = lookup.find(window_hashes(hashes, SEED_WORDS))
+            near = window_hashes(hashes, SEED_WORDS)
+            at, value = lookup.find(near)
             inside = text_of[at] == text_of[at + SEED_WORDS - 1]
             at, value = at[inside], value[inside]
             counts = last[value] - first[value]
@@ -138,23 +152,38 @@ class Matcher:
             group: list[tuple[int, int, int, int]] = []
             for text, item, start in pairs:
                 length = len(self.items.words[item])
-                slack = 8 + length // 4
+                slack = length - int(self.items.least[item])  # a copy with more words added scores too little
                 low = max(int(words.first[text]), start * 8 - slack)
                 high = min(int(words.first[text + 1]), start * 8 + 8 + length + slack)
                 group.append((text, item, low, high))
                 size += high - low
                 if size > 1 << 17:
-                    self._align(group, hashes, words, a, found)
+                    self._align(group, hashes, near, words, a, found)
                     group, size = [], 0
             if group:
-                self._align(group, hashes, words, a, found)
+                self._align(group, hashes, near, words, a, found)
         return [(*key, *value) for key, value in found.items()]
 
-    def _align(self, group: list[tuple[int, int, int, int]], hashes: np.ndarray, words: Words, a: int, found: dict) -> None:
+    def _hopeful(self, group: list[tuple[int, int, int, int]], near: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """The candidates whose passages have as many of the item's word pairs as a copy keeps."""
+        number = np.arange(len(group), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        wanted = [self.items.pairs[item] for _, item, _, _ in group]
+        passages = [near[low : high - 1] for _, _, low, high in group]
+        of = np.repeat(np.arange(len(group)), [len(w) for w in wanted])
+        there = np.isin(np.concatenate(wanted) + number[of], np.concatenate(passages) + np.repeat(number, [len(p) for p in passages]))
+        enough = np.bincount(of[there], minlength=len(group)) >= self.items.least[[item for _, item, _, _ in group]] - 1
+        return [group[i] for i in np.flatnonzero(enough).tolist()]
+
+    def _align(
+        self, group: list[tuple[int, int, int, int]], hashes: np.ndarray, near: np.ndarray, words: Words, a: int, found: dict
+    ) -> None:
+        group = self._hopeful(group, near)
+        if not group:
+            return
         items = [self.items.words[item] for _, item, _, _ in group]
         passages = [hashes[low:high] for _, _, low, high in group]
         score, end = align(_filled(items), _filled(passages))
-        good = [i for i in range(len(group)) if score[i] >= self.least_share * len(items[i])]
+        good = [i for i in range(len(group)) if score[i] >= self.items.least[group[i][1]]]
         if not good:
             return
         # The same alignment from behind tells where it begins.
@@ -195,18 +224,11 @@ def matchers(docs: DataFrame, items: DataFrame, text_column: str = "text", least
         own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).toArrow().combine_chunks()
         texts = own["text"].combine_chunks() if own.num_rows else pa.array([], pa.string())
         words = [w for _, _, some in folded_words(texts) for w in np.split(some.hashes(), some.first[1:-1])]
-        chosen = Items(own["id"].to_pylist(), words)
-        hashes, item, place = chosen.runs()
-        values, number = np.unique(hashes, return_inverse=True)
-        counts = _count_runs(docs.select(F.col(text_column).cast("string")), values)[number]
-        seeds = np.zeros(len(hashes), bool)
-        begins = np.searchsorted(item, np.arange(len(words) + 1))
-        for a, b in zip(begins[:-1], begins[1:], strict=True):
-            for k in range(a, max(b - SEED_EVERY, a) + 1 if b > a else a):
-                near = slice(k, min(k + SEED_EVERY, b))
-                seeds[k + np.lexsort((hashes[near], counts[near]))[0]] = True
-        order = np.flatnonzero(seeds)[np.argsort(hashes[seeds], kind="stable")]
-        yield Matcher(chosen, hashes[order], item[order], place[order], least_share)
+        chosen = Items.of(own["id"].to_pylist(), words, least_share)
+        values = np.unique(np.concatenate([*chosen.pairs, np.zeros(0, np.uint64)]))
+        hashes, item, place = chosen.seeds(values, _count_runs(docs.select(F.col(text_column).cast("string")), values))
+        order = np.argsort(hashes, kind="stable")
+        yield Matcher(chosen, hashes[order], item[order], place[order])
 
 
 def find_leaks(
@@ -217,8 +239,8 @@ def find_leaks(
     share: the alignment's score over the item's number of words; 1 is an
     exact copy. first_word to end_word: where the best copy lies, counting
     the document's words from 0 (letter case and punctuation don't count).
-    Null and empty texts hold nothing. Items under four words are too short
-    to recognise and are never found. Repeated items are one; repeated
+    Null and empty texts hold nothing. A copy has at least four more matching
+    words than edits, so items under four words are never found. Repeated items are one; repeated
     documents each get their rows. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))

@@ -51,6 +51,22 @@ def test_planted_items(spark, monkeypatch):
         assert sorted(map(str, clean.collect())) == sorted(str(r) for r in docs.collect() if r.doc_id not in expected)
 
 
+def test_copies_edited_every_few_words(spark):
+    """Copies without a long unchanged passage, made up for the test, with the share that the alignment gives them."""
+    words = lambda n, name: [f"{name}{i}" for i in range(n)]
+    changed = lambda item, every: [f"new{i}" if i % every == every - 1 else w for i, w in enumerate(item)]
+    a, b, c, d = words(15, "a"), words(41, "b"), words(60, "c"), words(40, "d")
+    added = [x for i, w in enumerate(d) for x in ([w, f"more{i}"] if i % 3 == 2 else [w])]
+    copies = [(0, changed(a, 5)[:14] + a[14:], 11 / 15), (1, changed(b, 7), 31 / 41), (2, changed(c, 6)[:59], 41 / 60), (3, added, 27 / 40)]
+    copies.append((0, changed(a, 4), 9 / 15))
+    rows = [(i, " ".join([*words(30, "x"), *copy, *words(30, "y")])) for i, (_, copy, _) in enumerate(copies)]
+    rows += [(10 + i, " ".join(item)) for i, item in enumerate((a, b, c, d)) for _ in range(3)]  # whole copies make the unbroken runs common
+    rows.append((20, " ".join(changed(c, 3))))  # too little is left
+    items = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate((a, b, c, d))], "id long, text string")
+    found = dc.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).where("doc_id < 10 or doc_id = 20").collect()
+    assert {(r.doc_id, r.item_id): round(r.share, 6) for r in found} == {(i, item): round(share, 6) for i, (item, _, share) in enumerate(copies)}
+
+
 def test_common_items_are_still_found(spark):
     item = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame([(i, f"{item} {i}") for i in range(50)], "doc_id long, text string")
