@@ -31,8 +31,12 @@ from orderlens.llm.words import Words, hash_spans, word_slices
 #: Hashed words and hashed endings have this many counts each, for each language.
 SLOTS = 1 << 16
 ENDING_BYTES = 3
-#: Languages that are told apart at most: the most declared ones. The rest count as undeclared.
-LANGUAGES = 64
+#: Languages whose words a task counts at a time; with more, it hands on what it has and starts again.
+COUNTED_AT_ONCE = 64
+#: Table entries that are added up at a time.
+ENTRIES = 1 << 21
+#: A smaller chance is lost in rounding beside a text's whole of 1.
+ROUNDING = 2.0**-53
 #: Neighbouring words depend on each other, so each counts less than a whole observation.
 WORD_WEIGHT = 0.5
 #: A host or domain leans on the level above as if it had this many texts from there.
@@ -48,41 +52,75 @@ def _slots(words: Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TextModel:
-    """languages, and for each slot the log-likelihood of each language."""
+    """How likely words are in each language, kept only where a language has the slot's words.
+
+    For slot i, entries first[i] to first[i + 1] have the languages and how
+    much the log-likelihood exceeds that of a slot the language never had.
+    unseen: the latter, for a word and its ending together.
+    """
 
     languages: list[str]
-    logs: np.ndarray
+    first: np.ndarray
+    language: np.ndarray
+    more: np.ndarray
+    unseen: np.ndarray
 
     def likelihoods(self, words: Words, n: int) -> np.ndarray:
         """Log-likelihood of each of n texts in each language."""
-        each = np.zeros((len(words.starts) + 1, len(self.languages)))
-        np.cumsum(self.logs[_slots(words)].sum(axis=1), axis=0, out=each[1:])
-        return WORD_WEIGHT * (each[words.first[1:]] - each[words.first[:-1]])
+        size = len(self.languages)
+        logs = np.zeros(n * size)
+        slots, text_of = _slots(words).ravel(), np.repeat(words.text_of, 2)
+        counts = self.first[slots + 1] - self.first[slots]
+        ends = np.cumsum(counts)
+        a = 0
+        while a < len(slots):
+            b = max(a + 1, int(np.searchsorted(ends, ends[a] - counts[a] + ENTRIES, "right")))
+            some = counts[a:b]
+            entry = np.repeat(self.first[slots[a:b]] - np.cumsum(some) + some, some) + np.arange(some.sum())
+            low, high = int(text_of[a]), int(text_of[b - 1]) + 1
+            cells = np.repeat((text_of[a:b] - low) * size, some) + self.language[entry]
+            logs[low * size : high * size] += np.bincount(cells, self.more[entry], (high - low) * size)
+            a = b
+        return WORD_WEIGHT * (logs.reshape(n, size) + np.diff(words.first)[:, None] * self.unseen)
 
 
 def learn_words(texts: DataFrame) -> TextModel:
-    """The words of each language, from texts (text, declared)."""
-    declared = texts.where("declared is not null").groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(LANGUAGES)
-    languages = sorted(row.declared for row in declared.collect())
+    """The words of each declared language, from texts (text, declared)."""
+    languages = sorted(row.declared for row in texts.where("declared is not null").select("declared").distinct().collect())
     number = {name: i for i, name in enumerate(languages)}
 
+    def cells(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for language, own in counts.items():
+            some = np.flatnonzero(own)
+            yield pa.RecordBatch.from_arrays([pa.array(some * len(languages) + language), pa.array(own[some])], ["cell", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(languages) * 2 * SLOTS, np.int64)
+        counts: dict[int, np.ndarray] = {}
         for batch in batches:
             own = np.array([number.get(name, -1) for name in batch.column(1).to_pylist()], np.int64)
             for a, _, words in word_slices(batch.column(0)):
-                of = own[a + words.text_of]
-                cells = (of[:, None] * 2 * SLOTS + _slots(words))[of >= 0]
-                counts += np.bincount(cells.ravel(), minlength=len(counts))
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["cell", "n"])
+                of, slots = own[a + words.text_of], _slots(words)
+                for language in np.unique(of[of >= 0]).tolist():
+                    if language not in counts and len(counts) == COUNTED_AT_ONCE:
+                        yield from cells(counts)
+                        counts = {}
+                    found = np.bincount(slots[of == language].ravel(), minlength=2 * SLOTS)
+                    counts[language] = counts[language] + found if language in counts else found
+        yield from cells(counts)
 
     found = texts.select("text", "declared").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full(len(languages) * 2 * SLOTS, 0.5)
-    counts[found["cell"].to_numpy()] += found["n"].to_numpy()
-    counts = counts.reshape(-1, 2, SLOTS)
-    logs = np.log(counts / counts.sum(axis=2, keepdims=True)) if languages else counts
-    return TextModel(languages, logs.reshape(len(languages), 2 * SLOTS).T.copy())
+    cell, n = found["cell"].to_numpy(), found["n"].to_numpy()
+    order = np.argsort(cell)
+    slot, language = np.divmod(cell[order], max(len(languages), 1))
+    n = n[order]
+    totals = np.bincount(language, n, len(languages)) / 2 + 0.5 * SLOTS  # as many words as endings
+    return TextModel(
+        languages,
+        np.searchsorted(slot, np.arange(2 * SLOTS + 1)),
+        language.astype(np.int32),
+        np.log(2.0 * n + 1).astype(np.float32),
+        2 * np.log(0.5 / totals),
+    )
 
 
 def chances(logs: np.ndarray) -> np.ndarray:
@@ -113,8 +151,13 @@ def fuse(texts: np.ndarray, has_words: np.ndarray, counts: dict[str, np.ndarray]
     return chances(logs)
 
 
-def _lists(values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32()), pa.array(values.ravel()))
+def _dense(column: pa.Array, size: int) -> np.ndarray:
+    """A row of `size` numbers for each list of (language, n); zeros for a null."""
+    out = np.zeros((len(column), size))
+    entries = column.flatten()
+    row = np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy())
+    out[row, entries.field("language").to_numpy()] = entries.field("n").to_numpy()
+    return out
 
 
 def identify_language(
@@ -148,16 +191,19 @@ def identify_language(
         for batch in batches:
             for a, b, words in word_slices(batch.column(0)):
                 share = chances(shared.value.likelihoods(words, b - a)) * (np.diff(words.first) > 0)[:, None]
-                own = {name: batch.column(name).slice(a, b - a) for name in columns}
-                yield pa.RecordBatch.from_pydict(own | {"share": _lists(share)})
+                text, language = np.nonzero(share > ROUNDING)
+                own = {name: batch.column(name).take(pa.array(a + text)) for name in columns}
+                yield pa.RecordBatch.from_pydict(own | {"language": pa.array(language), "share": pa.array(share[text, language])})
 
     # What the words alone say about each text tells how far to trust the other evidence.
-    guessed = texts.select("_text", *columns).mapInArrow(by_words, ", ".join(f"{e} string" for e in columns) + ", share array<double>")
+    guessed = texts.select("_text", *columns).mapInArrow(by_words, ", ".join(f"{e} string" for e in columns) + ", language long, share double")
     guessed = staged(guessed, "languages")
-    sums = F.array(*(F.sum(F.col("share")[i]) for i in range(size))).cast("array<double>")
-    everywhere = np.array(guessed.agg(sums).first()[0] or [0.0] * size, float)
+    everywhere = np.zeros(size)
+    for language, n in guessed.groupBy("language").agg(F.sum("share")).collect():
+        everywhere[language] = n
     for name in columns:
-        counts = staged(guessed.where(F.col(name).isNotNull()).groupBy(name).agg(sums.alias(f"{name}_n")), "languages")
+        counts = guessed.where(F.col(name).isNotNull()).groupBy(name, "language").agg(F.sum("share").alias("n"))
+        counts = staged(counts.groupBy(name).agg(F.collect_list(F.struct("language", "n")).alias(f"{name}_n")), "languages")
         texts = texts.join(counts, name, "left")
 
     added = rows.schema.names
@@ -166,15 +212,10 @@ def identify_language(
         model = shared.value
         names = pa.array([*model.languages, None], pa.string())
         for batch in batches:
-            counts = {}
-            for name in columns:
-                kind, column = name[1:], batch.column(f"{name}_n")
-                counts[kind] = np.zeros((batch.num_rows, size))
-                if size:
-                    counts[kind][column.is_valid().to_numpy(zero_copy_only=False)] = column.flatten().to_numpy().reshape(-1, size)
             for a, b, words in word_slices(batch.column("_text")):
                 has_words = np.diff(words.first) > 0
-                chance = fuse(model.likelihoods(words, b - a), has_words, {k: n[a:b] for k, n in counts.items()}, everywhere)
+                counts = {name[1:]: _dense(batch.column(f"{name}_n").slice(a, b - a), size) for name in columns}
+                chance = fuse(model.likelihoods(words, b - a), has_words, counts, everywhere)
                 best = chance.argmax(axis=1) if size else np.zeros(b - a, np.int64)
                 top = chance[np.arange(b - a), best] if size else np.zeros(b - a)
                 language = names.take(pa.array(np.where(has_words & (top >= least_chance), best, size)))

@@ -31,6 +31,18 @@ def test_words_outweigh_wrong_declarations_and_hosts_decide_short_texts(spark):
     assert (languages[1000], languages[1001], languages[1002], languages[1003], languages[None]) == ("de", "fr", None, None, "de")
 
 
+def test_every_declared_language_is_told_apart(spark):
+    """150 languages made up for the test, the later ones with fewer texts."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for k in range(150):
+        words = [f"{chr(97 + k % 26)}{k}x{i}" for i in range(30)]
+        rows += [(f"l{k:03}", f"l{k:03}" if i else None, " ".join(rng.choice(words, 25))) for i in range(12 - k // 20)]
+    table = spark.createDataFrame(rows, "true string, declared string, text string")
+    found = identify_language(table, F.col("text"), declared=F.col("declared")).collect()
+    assert len(found) == len(rows) and all(r.language == r.true for r in found)
+
+
 def test_nothing_declared_or_no_rows(spark):
     table = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     assert [r.language for r in identify_language(table, F.col("text")).collect()] == [None]
