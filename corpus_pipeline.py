@@ -46,17 +46,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 @in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one document of each near-duplicate group: the one with the smallest id, none being smaller than any.
 
-    A document without an id can't be told from others and stays. Of repeated
-    rows one stays; an id with several texts keeps them all if one of them is
-    the first of its group.
+    Rows count one by one, so those without an id or with a repeated one are
+    compared like all others.
     """
-    groups = near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi")
-    named = named.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"])
-    return named.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    # The row numbers are written down, so that they are the same each time the rows are read.
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 @in_small_batches

@@ -15,6 +15,14 @@ def test_texts_of_a_repeated_id_are_kept(spark):
     assert sorted(map(tuple, kept.collect())) == [(1, texts[0]), (2, texts[1]), (2, texts[2])]
 
 
+def test_copies_without_an_id_or_under_a_repeated_one_are_dropped(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in ("a", "b", "c")]
+    rows = [(1, texts[0]), (2, texts[1]), (2, texts[0]), (None, texts[2]), (None, texts[2]), (3, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=lambda row: row[1]) == [(1, texts[0]), (2, texts[1]), (None, texts[2])]
+
+
 def test_stages(spark, scratch):
     rng = np.random.default_rng(12)
     words = [f"word{i}" for i in range(500)]
