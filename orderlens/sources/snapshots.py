@@ -16,9 +16,11 @@ named by a manifest and stay invisible. A manifest may point at month folders
 of earlier runs, which is how an incremental refresh leaves untouched months
 in place.
 
-Manifests are created with overwrite disabled, so two writers cannot
-publish the same version. File-system calls go through Hadoop's FileSystem
-API and work for any scheme the cluster supports.
+A manifest is written under a temporary name and then renamed. The rename
+never replaces an existing version, so two writers cannot publish the same
+one. (HDFS checks that in one step; a local disk checks just before it renames.)
+File-system calls go through Hadoop's FileSystem API and work for any scheme
+the cluster supports.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -135,12 +137,7 @@ class SnapshotStore:
         return Snapshot.from_json("\n".join(lines))
 
     def latest(self) -> Snapshot | None:
-        for version in reversed(self.versions()):
-            try:
-                return self.snapshot(version)
-            except (ValueError, KeyError):
-                continue
-        return None
+        return next(filter(None, map(self._published, reversed(self.versions()))), None)
 
     def read(self, snapshot: Snapshot | None = None, start: dt.date | None = None, end: dt.date | None = None) -> Tables:
         """The tables of a snapshot (default: the latest published one).
@@ -209,18 +206,38 @@ class SnapshotStore:
         return months
 
     def publish(self, snapshot: Snapshot) -> Snapshot:
-        """Creates the manifest of `snapshot`; fails if that version exists."""
-        path = self._Path(self._commit_path(snapshot.version))
-        try:
-            out = self._fs.create(path, False)
-        except Exception as exc:  # the JVM raises when the file exists
-            raise PublishConflict(f"snapshot version {snapshot.version} already published") from exc
+        """Publishes the manifest of `snapshot` and returns it with the version it got; fails if that version exists.
+
+        The manifest is written under another name and renamed once complete,
+        so a stop at any moment leaves either no new version or a whole one. A
+        number whose manifest cannot be read (a file cut short by other means)
+        is passed over; nothing was ever published under it.
+        """
+        version = snapshot.version
+        while self._fs.exists(self._Path(self._commit_path(version))):
+            if self._published(version):
+                raise PublishConflict(f"snapshot version {version} already published")
+            version += 1
+        snapshot = replace(snapshot, version=version)
+        unnamed = self._Path(self._abs(f"_commits/.{uuid.uuid4().hex}.unpublished"))
+        out = self._fs.create(unnamed, False)
         try:
             out.write(bytearray(snapshot.to_json().encode("utf-8")))
         finally:
             out.close()
+        target = self._Path(self._commit_path(version))
+        if self._fs.exists(target) or not self._fs.rename(unnamed, target):
+            self._fs.delete(unnamed, False)
+            raise PublishConflict(f"snapshot version {version} already published")
         return snapshot
 
+    def _published(self, version: int) -> Snapshot | None:
+        """The snapshot of an existing manifest, or None if that is incomplete."""
+        try:
+            return self.snapshot(version)
+        except (ValueError, KeyError):
+            return None
+
     def next_version(self) -> int:
         current = self.versions()
         return (current[-1] + 1) if current else 1

@@ -203,7 +203,7 @@ def test_next_record_pairing_with_one_hot_order_id(spark):
     lines, _ = feed(spark, specs)
     got = {
         (r["feed_file"], r["record_no"]): (r["next_file"], r["next_record_no"], r["identical"])
-        for r in superseded_feed_records(lines, partitions=7).collect()
+        for r in superseded_feed_records(lines).collect()
     }
     rows = sorted(
         ((r["order_id"], r["feed_file"], r["record_no"], r["quantity"]) for r in lines.collect()),

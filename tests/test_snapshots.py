@@ -60,3 +60,58 @@ def test_a_load_that_overlaps_another_fails(spark, scratch):
         refresh(store, *one, on_stage=meanwhile)
     refresh(store, *one)
     assert {"one", "two"} <= {r.order_id for r in store.read().orders.collect()}
+
+
+class _StoppedWhilePublishing(RuntimeError):
+    pass
+
+
+class _StreamThatStops:
+    """An output stream that writes half of its first piece and then fails, as when a process dies."""
+
+    def __init__(self, stream):
+        self.stream = stream
+
+    def write(self, data):
+        self.stream.write(data[: len(data) // 2])
+        self.stream.close()
+        raise _StoppedWhilePublishing
+
+    def close(self):
+        pass
+
+
+class _FileSystemThatStops:
+    def __init__(self, fs):
+        self.fs = fs
+
+    def __getattr__(self, name):
+        return getattr(self.fs, name)
+
+    def create(self, path, overwrite):
+        return _StreamThatStops(self.fs.create(path, overwrite))
+
+
+def test_a_load_after_a_stop_while_publishing(spark, store):
+    load = feed(spark, [("a.csv", dt.datetime(2024, 7, 1), HEADER15, [record(order_id="one")])])
+    working = store._fs
+    store._fs = _FileSystemThatStops(working)
+    for _ in range(2):
+        with pytest.raises(_StoppedWhilePublishing):
+            rf.refresh(store, *load)
+        assert store.latest().version == 1
+    store._fs = working
+    assert rf.refresh(store, *load).accepted
+    assert "one" in {r.order_id for r in store.read().orders.collect()}
+
+
+def test_a_load_after_a_manifest_cut_short(spark, store):
+    out = store._fs.create(store._Path(store._commit_path(2)), False)
+    out.write(bytearray(b'{"complete": tr'))
+    out.close()
+    load = feed(spark, [("a.csv", dt.datetime(2024, 7, 1), HEADER15, [record(order_id="one")])])
+    assert rf.refresh(store, *load).accepted
+    assert store.latest().version == 3
+    latest = store.latest()
+    with pytest.raises(PublishConflict):
+        store.publish(Snapshot(2, latest.customers, latest.products, latest.months))
