@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays over an Arrow batch.
 
-A word is a run of characters other than space, tab, line feed, vertical tab,
-form feed and carriage return. Every word gets a 64-bit hash of its bytes,
+Unless a job says otherwise, a word is a run of characters other than space,
+tab, line feed, vertical tab, form feed and carriage return. Every word gets a 64-bit hash of its bytes,
 the same in every process, so that jobs can count, compare and join words
 without creating a Python string for each. Two different words share a hash
 with a chance of about 1 in 2**64.
@@ -9,7 +9,7 @@ with a chance of about 1 in 2**64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +24,34 @@ _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers = np.ones((2, 1), np.uint64)
 
+#: Tells which bytes of a text belong to words.
+WordBytes = Callable[[np.ndarray], np.ndarray]
+_IS_ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+_IS_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+
+
+def not_white_space(data: np.ndarray) -> np.ndarray:
+    return ~_IS_SPACE[data]
+
+
+def alphanumeric(data: np.ndarray) -> np.ndarray:
+    """ASCII letters and digits, and every character beyond ASCII."""
+    return _IS_ALPHANUMERIC[data]
+
+
+def latin_letters(data: np.ndarray) -> np.ndarray:
+    """A-Z, a-z and the characters U+00C0 to U+00FF, whose first byte in UTF-8 is always 0xC3."""
+    first = data == 0xC3
+    inside = _IS_LETTER[data] | first
+    inside[1:] |= first[:-1]
+    return inside
+
 
 def _powers_up_to(n: int) -> np.ndarray:
     """Powers of the step and of its inverse, 0 to n."""
@@ -79,6 +103,19 @@ class Words:
     def hashes(self, lower: bool = False) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.ends, lower)
 
+    def lower_strings(self, chosen: np.ndarray) -> pa.Array:
+        """The chosen words as strings, with A-Z as a-z."""
+        starts, lengths = self.starts[chosen], (self.ends - self.starts)[chosen]
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        data = _LOWER[self.data[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]]
+        return strings(data, offsets)
+
+
+def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The UTF-8 texts data[offsets[i]:offsets[i + 1]] as a column."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
+
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and where each begins (one more entry than texts); a null counts as empty."""
@@ -98,10 +135,10 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         at = to
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of the texts data[offsets[i]:offsets[i + 1]]."""
+def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: WordBytes = not_white_space) -> Words:
+    """The words of the texts data[offsets[i]:offsets[i + 1]]: the longest runs of word bytes."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = word_bytes(data)
     starts_here, ends_here = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]  # a word ends where its text does
     edges = edges[inside[edges] & inside[edges + 1]]
@@ -110,11 +147,11 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
-def word_slices(column: pa.Array) -> Iterator[tuple[int, int, Words]]:
+def word_slices(column: pa.Array, word_bytes: WordBytes = not_white_space) -> Iterator[tuple[int, int, Words]]:
     """(from, to, words) for consecutive ranges of the column's texts, bounded in bytes."""
     data, offsets = text_bytes(column)
     for a, b in slices(offsets):
-        yield a, b, split_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+        yield a, b, split_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], word_bytes)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
