@@ -80,3 +80,23 @@ def test_refresh_from_csv_later_path_wins_and_empty_file_rejects(spark, scratch)
     _write(folder, "2024/07/03/c.csv", "")
     again = refresh_from_csv_files(store, folder, folder, load_ts)
     assert not again.accepted and store.versions() == [1]
+
+
+def test_a_large_file_is_read_in_parts(spark, scratch):
+    lines = [HEADER15] + [f"{ROW.replace('9001', str(n))},addr {n}" + "\n" * (n % 5 == 0) for n in range(400)]
+    _write(scratch, "a.csv", "\n".join(lines) + "\n")
+    _write(scratch, "b.csv", HEADER15 + "\n" + ROW + ',"one, two"\n')
+    _write(scratch, "c.csv", "")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "5000")
+    try:
+        feed = read_sales_csv(spark, scratch, root=scratch, line_breaks=False)
+        assert feed.records.select(F.spark_partition_id()).distinct().count() > 1
+        rows = feed.records.select("feed_file", "record_no", "order_id", "customer_address").collect()
+        files = {(r.feed_file, r.header_width) for r in feed.files.collect()}
+    finally:
+        spark.conf.set(setting, before)
+    expected = [("a.csv", n + 1, str(n), f"addr {n}") for n in range(400)] + [("b.csv", 1, "9001", "one, two")]
+    assert sorted(map(tuple, rows)) == sorted(expected)
+    assert files == {("a.csv", 15), ("b.csv", 15), ("c.csv", None)}
