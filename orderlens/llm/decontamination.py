@@ -29,6 +29,9 @@ LEAST_SCORE = 4
 #: An item is found where the alignment reaches this share of the item's own length; see align().
 LEAST_SHARE = 0.6
 
+#: Words of the passages that are aligned at a time.
+GROUP_WORDS = 1 << 17
+
 #: Text of benchmark items that is sent to all tasks at a time; more items take more passes.
 ITEM_BYTES = 16 << 20
 
@@ -62,18 +65,25 @@ class Lookup:
 
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items: their ids, each one's word hashes and word pairs, and the score that a copy reaches."""
+    """Benchmark items: their ids, each one's word hashes and word pairs, and the score that a copy reaches.
+
+    short: items with too few words for that, by their word hashes.
+    """
 
     ids: list
     words: list[np.ndarray]
     pairs: list[np.ndarray]
     least: np.ndarray
+    short: dict[bytes, list[int]]
 
     @classmethod
     def of(cls, ids: list, words: list[np.ndarray], least_share: float) -> Items:
         lengths = np.array([len(w) for w in words], np.int64)
         least = np.maximum(np.ceil(least_share * lengths), LEAST_SCORE).astype(np.int64)
-        return cls(ids, words, [window_hashes(w, SEED_WORDS) for w in words], least)
+        short: dict[bytes, list[int]] = {}
+        for item in np.flatnonzero((lengths > 0) & (lengths < LEAST_SCORE)).tolist():
+            short.setdefault(words[item].tobytes(), []).append(item)
+        return cls(ids, words, [window_hashes(w, SEED_WORDS) for w in words], least, short)
 
     def seeds(self, values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hash, item and first word of every seed; counts: how often each of the sorted values is in the corpus."""
@@ -157,11 +167,14 @@ class Matcher:
                 high = min(int(words.first[text + 1]), start * 8 + 8 + length + slack)
                 group.append((text, item, low, high))
                 size += high - low
-                if size > 1 << 17:
-                    self._align(group, hashes, near, words, a, found)
+                if size > GROUP_WORDS:
+                    self._align_all(group, hashes, near, words, a, found)
                     group, size = [], 0
-            if group:
-                self._align(group, hashes, near, words, a, found)
+            self._align_all(group, hashes, near, words, a, found)
+            lengths = np.diff(words.first)
+            for text in np.flatnonzero((lengths > 0) & (lengths < LEAST_SCORE)).tolist():
+                for item in self.items.short.get(hashes[words.first[text] : words.first[text + 1]].tobytes(), ()):
+                    found[a + text, item] = (1.0, 0, int(lengths[text]))
         return [(*key, *value) for key, value in found.items()]
 
     def _hopeful(self, group: list[tuple[int, int, int, int]], near: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -174,12 +187,23 @@ class Matcher:
         enough = np.bincount(of[there], minlength=len(group)) >= self.items.least[[item for _, item, _, _ in group]] - 1
         return [group[i] for i in np.flatnonzero(enough).tolist()]
 
-    def _align(
+    def _align_all(
         self, group: list[tuple[int, int, int, int]], hashes: np.ndarray, near: np.ndarray, words: Words, a: int, found: dict
     ) -> None:
-        group = self._hopeful(group, near)
-        if not group:
-            return
+        """Align the hopeful candidates, those with items of similar length together, as all are filled up to the longest."""
+        length = lambda candidate: len(self.items.words[candidate[1]])
+        waiting: list[tuple[int, int, int, int]] = []
+        for candidate in sorted(self._hopeful(group, near), key=length) if group else []:
+            if waiting and length(candidate) > 8 + length(waiting[0]) * 5 // 4:
+                self._align(waiting, hashes, words, a, found)
+                waiting = []
+            waiting.append(candidate)
+        if waiting:
+            self._align(waiting, hashes, words, a, found)
+
+    def _align(
+        self, group: list[tuple[int, int, int, int]], hashes: np.ndarray, words: Words, a: int, found: dict
+    ) -> None:
         items = [self.items.words[item] for _, item, _, _ in group]
         passages = [hashes[low:high] for _, _, low, high in group]
         score, end = align(_filled(items), _filled(passages))
@@ -240,8 +264,9 @@ def find_leaks(
     exact copy. first_word to end_word: where the best copy lies, counting
     the document's words from 0 (letter case and punctuation don't count).
     Null and empty texts hold nothing. A copy has at least four more matching
-    words than edits, so items under four words are never found. Repeated items are one; repeated
-    documents each get their rows. Other columns are ignored.
+    words than edits; an item under four words is only found where it is the
+    whole text. Repeated items are one; repeated documents each get their
+    rows. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kinds = texts.schema["id"].dataType.simpleString(), items.schema["id"].dataType.simpleString()

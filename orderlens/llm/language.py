@@ -16,10 +16,14 @@ declarations, suffixes and hosts.
 
 from __future__ import annotations
 
+import html
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,10 +182,11 @@ def identify_language(
     language, all texts are rejected. Repeated rows count as often as they
     occur. Columns named language and chance are replaced.
     """
-    rows = rows.drop("language", "chance")
+    own = [F.col(f"`{c}`") for c in rows.columns if c not in ("language", "chance")]
     kinds = {"declared": declared, "suffix": suffix, "host": host, "domain": domain}
     evidence = {f"_{kind}": (F.lit(None) if value is None else value).cast("string") for kind, value in kinds.items()}
-    texts = rows.withColumns({"_text": text.cast("string"), **evidence})
+    # The whole row is one column, so that no name of its columns can clash.
+    texts = rows.select(F.struct(*own).alias("row"), text.cast("string").alias("_text"), *(value.alias(e) for e, value in evidence.items()))
     columns = list(evidence)
     model = learn_words(texts.select(F.col("_text").alias("text"), F.col("_declared").alias("declared")))
     size = len(model.languages)
@@ -201,12 +206,15 @@ def identify_language(
     everywhere = np.zeros(size)
     for language, n in guessed.groupBy("language").agg(F.sum("share")).collect():
         everywhere[language] = n
+    # Every combination of evidence gets its counts first, so that texts are joined only once.
+    known = guessed.select(*columns).distinct()
     for name in columns:
         counts = guessed.where(F.col(name).isNotNull()).groupBy(name, "language").agg(F.sum("share").alias("n"))
         counts = staged(counts.groupBy(name).agg(F.collect_list(F.struct("language", "n")).alias(f"{name}_n")), "languages")
-        texts = texts.join(counts, name, "left")
-
-    added = rows.schema.names
+        known = known.join(counts, name, "left")
+    known = staged(known.withColumnsRenamed({name: f"{name}_key" for name in columns}), "languages")
+    same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"{name}_key")) for name in columns))
+    texts = texts.join(known, same, "left").select("row", "_text", *(f"{name}_n" for name in columns))
 
     def by_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -219,14 +227,26 @@ def identify_language(
                 best = chance.argmax(axis=1) if size else np.zeros(b - a, np.int64)
                 top = chance[np.arange(b - a), best] if size else np.zeros(b - a)
                 language = names.take(pa.array(np.where(has_words & (top >= least_chance), best, size)))
-                own = {name: batch.column(name).slice(a, b - a) for name in added}
-                yield pa.RecordBatch.from_pydict(own | {"language": language, "chance": pa.array(top)})
+                yield pa.RecordBatch.from_pydict({"row": batch.column("row").slice(a, b - a), "language": language, "chance": pa.array(top)})
+
+    schema = StructType([texts.schema["row"], StructField("language", StringType()), StructField("chance", DoubleType())])
+    return texts.mapInArrow(by_all, schema).select("row.*", "language", "chance")
+
+
+MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
 
-    schema = StructType([*rows.schema.fields, StructField("language", StringType()), StructField("chance", DoubleType())])
-    return texts.mapInArrow(by_all, schema)
+#: A host's last two names, or three where the last two are shared by many owners, as in .co.uk.
+DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|go|gob|gov|gouv|ne|net|or|org)\.[a-z]{2}|[^.]+))$"
 
 
-MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
+@F.pandas_udf(StringType())
+def _without_entities(texts: pd.Series) -> pd.Series:
+    return texts.map(html.unescape, na_action="ignore")
+
+
+def page_texts(markup: Column) -> Column:
+    """The text of HTML pages, with entities such as &eacute; as the characters they stand for."""
+    return _without_entities(F.regexp_replace(markup, MARKUP, " "))
 
 
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,13 +254,15 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
     host = F.lower(F.regexp_extract("url", r"^\w+://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    pages = pages.select("page_id", "url", F.nullif(declared, F.lit("")).alias("declared"), F.nullif(host, F.lit("")).alias("host"), "html")
+    pages = pages.select(
+        "page_id", "url", F.nullif(declared, F.lit("")).alias("declared"), F.nullif(host, F.lit("")).alias("host"), page_texts(F.col("html")).alias("html")
+    )
     found = identify_language(
-        pages.withColumn("html", F.regexp_replace("html", MARKUP, " ")),
+        pages,
         F.col("html"),
         declared=F.col("declared"),
         suffix=F.substring_index("host", ".", -1),
         host=F.col("host"),
-        domain=F.substring_index("host", ".", -2),
+        domain=F.nullif(F.regexp_extract("host", DOMAIN, 1), F.lit("")),
     )
     return found.drop("html")

@@ -72,15 +72,18 @@ def mix_sources(
     """
     rates = repetition_rates(docs, weights, size, source_column, text_column)
     steps = staged(rates.select("source", poisson_steps(F.col("rate")).alias("steps")), "mixing")
-    steps = steps.withColumnsRenamed({"source": "_source", "steps": "_steps"})
+    # The whole row is one column here, so that no name of its columns can clash.
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(source_column).alias("from")
+    )
     # Hashes pass over nulls, so the text only counts where there is no id.
-    unnamed = F.when(F.col(id_column).isNull(), F.col(text_column))
-    chance = uniform(seed, id_column, unnamed, source_column)
-    mixed = docs.join(steps, F.col(source_column).eqNullSafe(F.col("_source")))
-    mixed = mixed.withColumn("_count", F.size(F.filter("_steps", lambda step: step <= chance)))
-    mixed = mixed.where("_count > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
-    mixed = mixed.withColumn("_place", F.xxhash64(F.lit(seed + 1), id_column, unnamed, "_copy"))
-    return mixed.repartition("_place").sortWithinPartitions("_place").select(*docs.columns)
+    unnamed = F.when(F.col("id").isNull(), F.col("text"))
+    chance = uniform(seed, "id", unnamed, "from")
+    mixed = rows.join(steps, F.col("from").eqNullSafe(F.col("source")))
+    times = F.size(F.filter("steps", lambda step: step <= chance))
+    mixed = mixed.withColumn("times", times).where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    mixed = mixed.select("row", F.xxhash64(F.lit(seed + 1), "id", unnamed, "copy").alias("place"))
+    return mixed.repartition("place").sortWithinPartitions("place").select("row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.components import connected_components
+from orderlens.operators.components import connected_components
 from orderlens.llm.staging import staged
 
 SHINGLE_WORDS = 3
@@ -291,8 +291,9 @@ def near_duplicates(
     prints = staged(fingerprints(docs, id_column, text_column, size), "simhash")
     distinct = staged(prints.groupBy("fingerprint").agg(F.min("id").alias("smallest")), "simhash")
     groups = connected_components(fingerprint_links(distinct, max_bits), "simhash")
-    linked = groups.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint")
-    names = linked.groupBy("component").agg(F.min("smallest").alias("name"))
+    linked = staged(groups.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint"), "simhash")
+    # Written as well, so that Spark can split the join at a group with very many fingerprints.
+    names = staged(linked.groupBy("component").agg(F.min("smallest").alias("name")), "simhash")
     linked = linked.join(names, "component").select("fingerprint", "name")
     named = distinct.join(linked, "fingerprint", "left")
     # As a table of its own, so that Spark can split the join at a fingerprint that very many rows share.

@@ -14,8 +14,9 @@ from orderlens.llm.vocabularies import SAFE_CUT, cuts_are_safe, read_file, vocab
 
 #: Characters that go to the tokenizer at a time.
 BATCH_CHARACTERS = 1 << 20
-#: Parts of texts whose token count a worker remembers.
+#: Parts of texts whose token count a worker remembers, and their greatest length.
 REMEMBERED = 400_000
+REMEMBERED_CHARACTERS = 64
 
 CONTEXT_TOKENS = 1024
 
@@ -70,9 +71,13 @@ class Counter:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             known = self.known
-            for new in balanced({part for own in parts for part in own if part not in known}):
+            missing = {part for own in parts for part in own if part not in known}
+            for new in balanced(missing):
                 known.update(zip(new, self.lengths(new), strict=True))
             counts += [sum([known[part] for part in own]) for own in parts]
+            for part in missing:
+                if len(part) > REMEMBERED_CHARACTERS:
+                    del known[part]
         return counts
 
 

@@ -15,6 +15,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SAFE_CUT = re.compile(r"(?= \S)")
 
 
+#: Longer runs of white space are encoded in parts of this many characters.
+SPACE_CHARACTERS = 1 << 16
+_LONG_SPACE = re.compile(r"\s{%d,}" % (SPACE_CHARACTERS + 2))
+
+
 def vocabulary_folder() -> str:
     """The folder of tokenizer files that TOKENIZER_DIR names."""
     return os.environ["TOKENIZER_DIR"]
@@ -36,6 +41,32 @@ def cuts_are_safe(definition: bytes) -> bool:
     return plain and not parsed.get("normalizer") and not parsed.get("post_processor") and not reaching
 
 
+def _within_spaces(text: str) -> list[str]:
+    """text cut within its very long runs of white space, which tokenizers can't take whole.
+
+    SPLIT_PATTERN takes such a run as one piece to be merged, but leaves its
+    last character to a following word; the cuts leave that as it is. Repeated
+    characters merge into pairs, pairs of pairs and so on from their first one,
+    so cuts lie a power of two behind it and change no token. Only in long mixtures of
+    different white space can the tokens at a cut be others than those of the whole run.
+    """
+    parts, at = [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) > SPACE_CHARACTERS else ():
+        end = run.end() - (run.end() < len(text))
+        parts.append(text[at : run.start()])
+        at = run.start()
+        while end - at > 2 * SPACE_CHARACTERS:
+            cut = at + SPACE_CHARACTERS
+            first = at + len(text[at:cut].rstrip(text[cut]))
+            if not text[first : first + SPACE_CHARACTERS].strip(text[cut]):
+                cut = first + SPACE_CHARACTERS
+            parts.append(text[at:cut])
+            at = cut
+        parts.append(text[at:end])
+        at = end
+    return [part for part in [*parts, text[at:]] if part] or [text]
+
+
 def chunks(text: str, size: int) -> list[str]:
     """text cut at safe places into parts of about `size` characters, longer where it has no such place."""
     parts, at = [], 0
@@ -43,9 +74,9 @@ def chunks(text: str, size: int) -> list[str]:
         cut = SAFE_CUT.search(text, at + size)
         if not cut:
             break
-        parts.append(text[at : cut.start()])
+        parts += _within_spaces(text[at : cut.start()])
         at = cut.start()
-    return [*parts, text[at:]]
+    return parts + _within_spaces(text[at:])
 
 
 @lru_cache(maxsize=2)

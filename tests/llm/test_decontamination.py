@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from orderlens.llm import decontamination as dc
 
@@ -78,3 +79,34 @@ def test_empty_tables(spark):
     assert dc.find_leaks(docs.limit(0), items).collect() == []
     assert dc.find_leaks(docs, items.limit(0)).collect() == []
     assert dc.without_leaks(docs, items.limit(0)).collect() == docs.collect()
+
+
+def test_a_long_item_costs_about_what_it_costs_alone(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    draw = lambda n: [f"w{i}" for i in rng.integers(0, 100_000, n)]
+    items = [draw(12) for _ in range(300)] + [draw(1500)]
+    text = " ".join(w for item in items for w in item)
+    work = []
+    plain = dc.align
+    monkeypatch.setattr(dc, "align", lambda a, b: work.append(len(a) * a.shape[1] * b.shape[1]) or plain(a, b))
+
+    def cost(chosen):
+        work.clear()
+        ids = list(range(len(chosen)))
+        words = [w.hashes() for item in chosen for _, _, w in dc.folded_words(pa.array([" ".join(item)]))]
+        known = dc.Items.of(ids, words, dc.LEAST_SHARE)
+        values = np.unique(np.concatenate(known.pairs))
+        hashes, item, place = known.seeds(values, np.ones(len(values), int))
+        order = np.argsort(hashes)
+        found = dc.Matcher(known, hashes[order], item[order], place[order]).matches(pa.array([text]))
+        assert sorted(i for _, i, share, *_ in found if share == 1) == ids
+        return sum(work)
+
+    assert cost(items) < 1.3 * (cost(items[:-1]) + cost(items[-1:]))
+
+
+def test_short_items_are_found_as_whole_texts(spark):
+    docs = spark.createDataFrame([(1, "Yes, no!"), (2, "yes no maybe"), (3, "yes"), (4, None), (5, "a b c d")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "yes no"), (8, "YES"), (9, "..."), (10, "no yes")], "id long, text string")
+    assert sorted(map(tuple, dc.find_leaks(docs, items).collect())) == [(1, 7, 1.0, 0, 2), (3, 8, 1.0, 0, 1)]
+    assert sorted(r.doc_id for r in dc.without_leaks(docs, items).collect()) == [2, 4, 5]

@@ -49,3 +49,10 @@ def test_odd_rows(spark):
     assert set(mix_sources(docs, size=50.0).collect()) == {tuple(r) for r in rows}
     assert mix_sources(docs, {"other": 1.0}).collect() == []
     assert mix_sources(docs.limit(0)).collect() == []
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["_copy", "_count", "_place", "_source", "_steps", "row", "id", "steps", "place"]
+    docs = spark.createDataFrame([(i, "text", "a", *names) for i in range(50)], ["doc_id", "text", "source", *names])
+    mixed = mix_sources(docs, size=3.0)
+    assert mixed.schema == docs.schema and {tuple(r)[3:] for r in mixed.collect()} == {tuple(names)}

@@ -51,3 +51,14 @@ def test_stages(spark, scratch):
     spark.createDataFrame([], docs.schema).write.parquet(f"{folder}/none/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/none/benchmark.parquet")
     assert corpus_pipeline.run(spark, f"{folder}/none").collect() == []
+
+
+def test_columns_of_any_name_pass_through(spark, scratch):
+    names = ["language", "chance", "_text", "_host", "_host_n", "_row", "row", "document", "_copy", "_source", "_steps"]
+    rows = [(i, " ".join(f"w{(i * 7 + k) % 90}" for k in range(50)), "en", "a", *names) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    spark.createDataFrame([(1, "some item that no document has")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, scratch)
+        assert found.columns == docs.columns, name
+        assert {tuple(r)[4:] for r in found.collect()} == {tuple(names)}, name

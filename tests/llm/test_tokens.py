@@ -106,3 +106,32 @@ def test_packed_matrices_give_every_text_back(spark):
 
 def test_packing_nothing(spark):
     assert packing.pack_tokens(spark.createDataFrame([(1, None)], "doc_id long, text string"), RANKS).collect() == []
+
+
+def test_very_long_white_space():
+    encoder = vocabularies.rank_encoder(vocabularies.read_file(RANKS))
+    for text in (" " * 300_000, "a" + " " * 200_000 + "b", "a \n" + "\n" * 150_000 + "c  d", " " * 65_538 + "é", "x " * 70_000):
+        parts = vocabularies.chunks(text, 1 << 18)
+        assert "".join(parts) == text
+        assert [i for part in parts for i in encoder.encode_ordinary(part)] == encoder.encode_ordinary(text)
+    mixed = " \n\t" * 100_000
+    assert "".join(vocabularies.chunks(mixed, 1 << 18)) == mixed and max(map(len, vocabularies.chunks(mixed, 1 << 18))) <= 1 << 17
+
+
+def test_a_million_spaces_are_packed(spark):
+    text = "start" + " " * 1_000_000 + "end"
+    encoder = vocabularies.rank_encoder(vocabularies.read_file(RANKS))
+    rows = packing.pack_tokens(spark.createDataFrame([(1, text)], "doc_id long, text string"), RANKS).collect()
+    ids = np.concatenate([np.frombuffer(r.token_ids, "<u2") for r in rows])
+    pieces = []
+    for r in rows:
+        own = np.frombuffer(r.token_ids, "<u2")
+        pieces += [(s, own[a:b]) for a, b, s in zip(r.cu_seqlens, r.cu_seqlens[1:], r.segment_starts, strict=False) if s is not None]
+    found = np.concatenate([own for _, own in sorted(pieces, key=lambda piece: piece[0])])
+    assert len(ids) >= len(found) and encoder.decode(found[:-1].tolist()) == text
+
+
+def test_only_short_parts_are_remembered():
+    counter = token_counts.Counter(vocabularies.read_file(JSON), ".json")
+    assert counter.count(["日本語" * 500 + " word", "日本語" * 500]) == [whole("日本語" * 500 + " word"), whole("日本語" * 500)]
+    assert set(counter.known) == {" word"}
