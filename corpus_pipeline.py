@@ -40,8 +40,9 @@ def in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame])
 @in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, such as empty ones."""
-    found = identify_language(docs, F.col("text"), declared=F.col("lang"), host=F.col("source"))
-    return found.where("language is not null").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("document"))
+    found = identify_language(rows, F.col("document.text"), declared=F.col("document.lang"), host=F.col("document.source"))
+    return found.where("language is not null").select("document.*")
 
 
 @in_small_batches
@@ -52,10 +53,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     compared like all others.
     """
     # The row numbers are written down, so that they are the same each time the rows are read.
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    rows = staged(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    groups = near_duplicates(rows.select("row", "document.text"), "row").join(rows.select("row", "document.doc_id"), "row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 @in_small_batches
