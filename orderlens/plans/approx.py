@@ -49,8 +49,9 @@ def approx_line_revenue_quantiles(orders: DataFrame, products: DataFrame, start=
 
 def approx_top_products(orders: DataFrame, products: DataFrame, start, end, share: float = 0.01) -> DataFrame:
     """Products selling at least `share` of all units in the range, with their units."""
-    lines = sales_lines(orders, products, parse_report_date(start, "start"), parse_report_date(end, "end"))
-    per_product = lines.groupBy("product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("units"))
+    kept = orders_in_range(orders, parse_report_date(start, "start"), parse_report_date(end, "end"))
+    sold = kept.groupBy("product_id").agg(F.sum(F.col("quantity").cast("bigint")).alias("units"))
+    per_product = sold.join(products.select("product_id"), "product_id", "left_semi")
     total = per_product.agg(F.sum("units").alias("u")).first()["u"]
     if total is None:
         return per_product.where(F.lit(False)).select("product_id", F.col("units").cast("double").alias("est_units"))

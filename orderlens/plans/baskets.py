@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.plans.sales import sales_lines
 from orderlens.session import written
 from orderlens.sources.tables import open_tables
 
@@ -13,11 +12,18 @@ from orderlens.sources.tables import open_tables
 LARGE_BASKET = 200
 
 
-def _pairs(bought: DataFrame) -> DataFrame:
-    """(product_a, product_b, customers) for every two products in one basket."""
-    one = bought.select("customer_id", F.col("product_id").alias("product_a"))
-    other = bought.select("customer_id", F.col("product_id").alias("product_b"))
-    both = one.join(other, "customer_id").where("product_a < product_b")
+def _pairs(bought: DataFrame, blocks: str = "1") -> DataFrame:
+    """(product_a, product_b, customers) for every two products in one basket.
+
+    blocks is an expression for the number of blocks that a basket's products
+    are dealt into. Each two blocks of a basket meet under a key of their own,
+    so its pairs are listed by many tasks.
+    """
+    dealt = bought.withColumn("own", F.expr(f"pmod(xxhash64(product_id), {blocks})"))
+    every = F.explode(F.expr(f"sequence(0L, {blocks} - 1L)"))
+    one = dealt.select("customer_id", F.col("product_id").alias("product_a"), F.col("own").alias("block_a"), every.alias("block_b"))
+    other = dealt.select("customer_id", F.col("product_id").alias("product_b"), F.col("own").alias("block_b"), every.alias("block_a"))
+    both = one.join(other, ["customer_id", "block_a", "block_b"]).where("product_a < product_b")
     return both.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers"))
 
 
@@ -37,14 +43,15 @@ def shared_pairs(bought: DataFrame, min_customers: int, large_basket: int = LARG
     """
     shared = _bought_by(bought, min_customers)
     large = shared.groupBy("customer_id").count().where(F.col("count") > large_basket)
-    usual, rest = shared.join(large, "customer_id", "left_anti"), shared.join(large, "customer_id", "left_semi")
+    large = large.select("customer_id", F.ceil(F.col("count") / large_basket).alias("blocks"))
+    usual, rest = shared.join(large, "customer_id", "left_anti"), shared.join(large, "customer_id")
 
     found = written(_pairs(usual), "pairs")
-    first = rest.withColumnRenamed("product_id", "product_a")
-    second = rest.withColumnRenamed("product_id", "product_b")
+    first = rest.select("customer_id", F.col("product_id").alias("product_a"))
+    second = rest.select("customer_id", F.col("product_id").alias("product_b"))
     also = found.join(first, "product_a").join(second, ["customer_id", "product_b"]).groupBy("product_a", "product_b")
     also = also.agg(F.count(F.lit(1)).alias("customers"))
-    only_large = _pairs(_bought_by(rest, min_customers)).join(found, ["product_a", "product_b"], "left_anti")
+    only_large = _pairs(_bought_by(rest, min_customers), "blocks").join(found, ["product_a", "product_b"], "left_anti")
     counts = found.unionByName(also).groupBy("product_a", "product_b").agg(F.sum("customers").alias("customers"))
     return counts.unionByName(only_large).where(F.col("customers") >= min_customers)
 
@@ -57,8 +64,8 @@ def products_bought_together(
     lift is 1 where buying one product says nothing about buying the other.
     Orders without a customer or of an unknown product don't count.
     """
-    lines = sales_lines(orders, products).where(F.col("customer_id").isNotNull())
-    bought = written(lines.select("customer_id", "product_id").distinct(), "baskets")
+    baskets = orders.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct()
+    bought = written(baskets.join(products.select("product_id"), "product_id", "left_semi"), "baskets")
     buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
     everyone = bought.select("customer_id").distinct().count()
     pairs = shared_pairs(bought, min_customers, large_basket)

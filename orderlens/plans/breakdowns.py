@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import month_start, revenue_sum, units_sum
-from orderlens.plans.sales import resolve_limit, sales_lines
+from orderlens.functions.columns import line_revenue, month_start, revenue_sum, units_sum
+from orderlens.plans.sales import orders_in_range, resolve_limit, sales_lines
 from orderlens.schema import SHIPPING_SUM
 from orderlens.sources.tables import open_tables
 
@@ -66,14 +66,15 @@ def customer_revenue(
 
 
 def monthly_top_products(orders: DataFrame, products: DataFrame, start=None, end=None, limit=None) -> DataFrame:
-    """The N best-selling products by units in each sale month."""
+    """The N best-selling products by units in each sale month.
+
+    Orders are summed up before the join, so a product with very many orders
+    is one row per month there.
+    """
     n = resolve_limit(limit)
-    stats = (
-        sales_lines(orders, products, start, end)
-        .withColumn("month", month_start())
-        .groupBy("month", "product_id", "product_name", "category")
-        .agg(units_sum().alias("total_sold"), revenue_sum().alias("total_revenue"))
-    )
+    lines = orders_in_range(orders, start, end).withColumn("month", month_start()).withColumn("revenue", line_revenue())
+    sums = lines.groupBy("month", "product_id").agg(units_sum().alias("total_sold"), revenue_sum().alias("total_revenue"))
+    stats = sums.join(products.select("product_id", "product_name", "category"), "product_id")
     window = Window.partitionBy("month").orderBy(F.col("total_sold").desc(), F.col("product_id").asc())
     ranked = stats.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= F.lit(n))
     return ranked.select(
