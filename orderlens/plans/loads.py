@@ -74,11 +74,15 @@ def run_refresh_after_stop(spark: SparkSession, folder: str, stop_at: str = "pro
     return store.read().orders
 
 
-def accepted_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed files a load would accept, written once so that the feed is not audited again."""
+def known_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit of every feed file, written once so that the feed is not checked again."""
     t = open_tables(spark, folder)
-    accepted = file_outcomes(t.feed_lines, t.feed_files).where(F.col("outcome") == "accepted").select("feed_file")
-    return written(accepted, "accepted-files")
+    return written(file_outcomes(t.feed_lines, t.feed_files), "file-outcomes")
+
+
+def accepted_files(outcomes: DataFrame) -> DataFrame:
+    """The feed files a load would accept."""
+    return outcomes.where(F.col("outcome") == "accepted").select("feed_file")
 
 
 def run_refresh_accepted_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +93,10 @@ def run_refresh_accepted_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = open_tables(spark, folder)
     store = SnapshotStore(spark, work_folder(spark, "refresh-accepted"))
-    result = rf.refresh(store, t.feed_lines, t.feed_files, files=accepted_files(spark, folder), base=given_tables(spark, folder))
+    outcomes = known_outcomes(spark, folder)
+    result = rf.refresh(
+        store, t.feed_lines, t.feed_files, accepted_files(outcomes), base=given_tables(spark, folder), outcomes=outcomes
+    )
     return store.read().orders if result.accepted else t.orders
 
 

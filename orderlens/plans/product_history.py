@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import line_revenue, revenue_sum, utc_date
-from orderlens.plans.loads import accepted_files, given_tables
+from orderlens.plans.loads import accepted_files, given_tables, known_outcomes
 from orderlens.plans.refresh import accepted_typed
 from orderlens.plans.replay import REPLAY_BASE_SQL, apply_accepted_records
 from orderlens.plans.sales import date_literal
@@ -92,7 +92,7 @@ FROM both_ways GROUP BY category
 def run_revenue_as_sold(spark, folder: str) -> DataFrame:
     """Writes the product history, then reports on the orders as all accepted files leave them."""
     t, stored = open_tables(spark, folder), given_tables(spark, folder)
-    accepted = accepted_files(spark, folder)
+    accepted = accepted_files(known_outcomes(spark, folder))
     typed = accepted_typed(t.feed_lines.join(accepted, "feed_file", "left_semi"), t.feed_files.join(accepted, "feed_file", "left_semi"))
     history = written(product_history(typed, stored.products), "product-history")
     return revenue_as_sold(apply_accepted_records(stored, typed).orders, history)

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -80,9 +80,13 @@ def plan_refresh(
     files: Sequence[str] | None = None,
     load_ts: dt.datetime | None = None,
     stage: Callable[[DataFrame], DataFrame] | None = None,
+    outcomes: DataFrame | None = None,
 ) -> RefreshPlan:
     """Validates the selected files (two small actions) and plans the new tables.
 
+    `outcomes`, the feed audit of at least these files where it is known
+    already, saves checking their records again.
+
     `stage`, when given, materialises the checked records of an accepted
     load (for instance by persisting them), so that every table written
     afterwards reads them instead of re-checking the feed.
@@ -99,11 +103,18 @@ def plan_refresh(
         if wanted != int(file_stats["files"]):
             raise FileNotFoundError(f"{wanted - int(file_stats['files'])} of the {wanted} selected feed files were never delivered")
     records = feed_lines.join(selected.select("feed_file"), "feed_file", "left_semi")
-    checked = checked_records(records, selected.select("feed_file", "received_at", "header", "header_width"))
-    record_stats = checked.agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.size("rules") > 0).alias("invalid")
-    ).first()
-    n_records, n_invalid = int(record_stats["records"]), int(record_stats["invalid"])
+    if outcomes is None:
+        checked = checked_records(records, selected.select("feed_file", "received_at", "header", "header_width"))
+        record_stats = checked.agg(
+            F.count(F.lit(1)).alias("records"), F.count_if(F.size("rules") > 0).alias("invalid")
+        ).first()
+    else:
+        record_stats = outcomes.join(selected, "feed_file", "left_semi").agg(
+            F.sum("records").alias("records"), F.sum("invalid_records").alias("invalid"), F.count(F.lit(1)).alias("files")
+        ).first()
+        if record_stats["files"] != file_stats["files"]:
+            raise ValueError(f"{record_stats['files']} of the {file_stats['files']} selected feed files have an outcome")
+    n_records, n_invalid = int(record_stats["records"] or 0), int(record_stats["invalid"] or 0)
     log.info("refresh read %d records from %d files", n_records, int(file_stats["files"]))
 
     reason = None
@@ -296,6 +307,7 @@ def refresh(
     base: Tables | None = None,
     on_stage: Stage | None = None,
     raise_on_reject: bool = False,
+    outcomes: DataFrame | None = None,
 ) -> RefreshResult:
     """Validates, then writes all three tables as one new snapshot and publishes it.
 
@@ -305,13 +317,13 @@ def refresh(
     place, and the unpublished folders are never read. If another load was
     published meanwhile, PublishConflict is raised; run the load again. A rejected load writes
     nothing; it is reported in the result, or raised as RefreshRejected when
-    `raise_on_reject` is set.
+    `raise_on_reject` is set. `outcomes` is as in `plan_refresh`.
     """
     stage = on_stage or (lambda name: None)
     previous = store.latest()
     run = store.new_run()
     current = base if base is not None else store.read(previous)
-    plan = plan_refresh(feed_lines, feed_files, current, files, load_ts)
+    plan = plan_refresh(feed_lines, feed_files, current, files, load_ts, outcomes=outcomes)
     stage("validated")
     if not plan.accepted:
         if raise_on_reject:
@@ -344,10 +356,14 @@ def months_of_incoming(current_orders: DataFrame, incoming: DataFrame) -> list[s
     return sorted({"null" if r["month"] is None else r["month"].isoformat() for r in rows})
 
 
+def orders_of_months(store: SnapshotStore, snapshot: Snapshot, months: Sequence[str]) -> DataFrame:
+    """A snapshot's orders of the given months; no other month's folder is read."""
+    return store.read_orders(replace(snapshot, months={m: p for m, p in snapshot.months.items() if m in months}))
+
+
 def rewrite_months(
     store: SnapshotStore,
     previous: Snapshot,
-    current_orders: DataFrame,
     incoming: DataFrame,
     new_created_at: Column,
     touched: Sequence[str],
@@ -359,17 +375,16 @@ def rewrite_months(
     ids, plus the incoming orders whose sale date now falls in it. Known
     orders keep their created_at; new ones get `new_created_at` (evaluated
     on the incoming rows). Only the touched month folders are read and
-    written; every other month keeps its folder.
+    written; every other month keeps its folder. An incoming order that is
+    known must have its old month among the touched ones, unless nothing of
+    it changes.
     """
     months = dict(previous.months)
     if not touched:
         return months
     in_touched = F.coalesce(month_start("sale_date").cast("string"), F.lit("null")).isin(list(touched))
-    touched_old = store.read_orders(
-        Snapshot(previous.version, previous.customers, previous.products,
-                 {m: p for m, p in previous.months.items() if m in touched})
-    )
-    known = current_orders.select(
+    touched_old = orders_of_months(store, previous, touched)
+    known = touched_old.select(
         "order_id", F.col("created_at").alias("_old_created_at"), F.lit(True).alias("_known")
     )
     rows = incoming.where(in_touched).join(known, "order_id", "left").select(
@@ -395,10 +410,10 @@ def incremental_refresh(
 ) -> RefreshResult:
     """Like `refresh`, but rewrites only the sale months whose orders change.
 
-    The touched months are found from the loaded order ids alone (a join of
-    the incoming orders with the stored ones); only those month folders are
-    read and rewritten, and the new manifest keeps every other month's
-    folder of the previous snapshot as it is.
+    The ids and dates of the stored orders tell which months the load can
+    change. Only orders of those months are compared with the loaded ones, and
+    only months with a difference are rewritten. The new manifest keeps every
+    other month's folder of the previous snapshot as it is.
     """
     stage = on_stage or (lambda name: None)
     previous = store.latest()
@@ -410,7 +425,9 @@ def incremental_refresh(
     stage("validated")
     if not plan.accepted:
         return RefreshResult(False, plan.reason, plan.records, previous)
-    touched_rows = months_touched_by_refresh(plan).select("month").collect()
+    near = orders_of_months(store, previous, months_of_incoming(current.orders, plan.incoming_orders))
+    compared = replace(plan, current=replace(current, orders=near))
+    touched_rows = months_touched_by_refresh(compared).select("month").collect()
     touched = sorted({("null" if r["month"] is None else r["month"].isoformat()) for r in touched_rows})
 
     customers = store.write_dimension(plan.customers, f"{run}/customers")
@@ -418,7 +435,7 @@ def incremental_refresh(
     products = store.write_dimension(plan.products, f"{run}/products")
     stage("products")
     stamp = F.lit(plan.load_ts).cast("timestamp")
-    months = rewrite_months(store, previous, current.orders, plan.incoming_orders, stamp, touched, run)
+    months = rewrite_months(store, previous, plan.incoming_orders, stamp, touched, run)
     stage("orders")
     note = {"kind": "incremental refresh", "records": plan.records, "rewritten": touched, "load_ts": str(plan.load_ts)}
     snapshot = store.publish(following(previous, customers, products, months, note))

@@ -7,13 +7,13 @@ answered 500 and left the store as it was. Report requests were answered from
 whatever the last successful refresh had left. At startup that was the stored
 tables.
 
-Here the refresh requests are taken in time order and each is run as that
-load (a refresh that loads only files which already passed an earlier refresh
-changes nothing). Each accepted load becomes a snapshot of a store. Every
-report request is then answered, with the batch answers of
+Every feed file is checked once. From the first arrival of a rejected file on,
+every refresh fails; those before it succeed. A refresh that finds no file
+since the last one changes nothing, so loads run only for successful refreshes
+that bring new files. Each load becomes a version of the store. Every report
+request is then answered, with the batch answers of
 `orderlens.plans.requests`, from the version current at its time: one
-prefix-sum job per store version, not one per request. The number of
-versions is the number of accepted refreshes.
+prefix-sum job per store version, not one per request.
 
 Rows: every logged request with its endpoint, the status it got, the store
 version it saw (0 = the tables as stored), the total revenue for accepted
@@ -22,19 +22,37 @@ revenue requests and the overall ranking for accepted top-products requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.plans import refresh as rf
+from orderlens.plans.feed_audit import file_outcomes
 from orderlens.plans.requests import api_request_validation, revenue_report_batch, top_products_report_batch
 from orderlens.schema import REVENUE
-from orderlens.session import work_folder
+from orderlens.session import work_folder, written
 from orderlens.sources.snapshots import SnapshotStore, Tables
 from orderlens.sources.tables import open_tables
 
 _RANKING = "array<struct<rank:int,product_id:string,total_sold:bigint,total_revenue:decimal(38,4)>>"
 
 
+def load_times(refreshes: DataFrame, feed_files: DataFrame) -> list[dt.datetime]:
+    """When a refresh found files that no earlier one had loaded, in time order.
+
+    refreshes: (requested_at) of successful refreshes. The window goes over
+    refreshes and files, not over their records.
+    """
+    events = refreshes.select(F.col("requested_at").alias("at"), F.col("requested_at").alias("refresh")).unionByName(
+        feed_files.select(F.col("received_at").alias("at"), F.lit(None).cast("timestamp").alias("refresh"))
+    )
+    # With equal times counted in, a file that arrives at the very moment of a refresh is part of it.
+    later = Window.orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    found = events.select("refresh", F.min("refresh").over(later).alias("next")).where("refresh IS NULL AND next IS NOT NULL")
+    return [row["next"] for row in found.select("next").distinct().orderBy("next").collect()]
+
+
 def api_request_replay(
     store: SnapshotStore,
     api_requests: DataFrame,
@@ -45,31 +63,21 @@ def api_request_replay(
     validated = api_request_validation(api_requests).join(
         api_requests.select("request_id", "requested_at"), "request_id"
     )
-    # The refresh requests themselves: a handful of rows, read on the driver in time order.
-    refreshes = (
-        validated.where((F.col("endpoint") == "refresh") & (F.col("status") == 200))
-        .select("request_id", "requested_at")
-        .orderBy("requested_at", "request_id")
-        .collect()
-    )
+    outcomes = written(file_outcomes(feed_lines, feed_files), "file-outcomes")
+    first_rejected = outcomes.where(F.col("outcome") == "rejected").agg(F.min("received_at")).first()[0]
+    is_refresh = (F.col("endpoint") == "refresh") & (F.col("status") == 200)
+    succeeds = F.lit(True) if first_rejected is None else F.col("requested_at") < F.lit(first_rejected)
+
     current = base
-    version = 0
     versions = []  # (version, from_time, tables)
-    outcomes = []  # (request_id, version after it, accepted)
-    for row in refreshes:
-        arrived = feed_files.where(F.col("received_at") <= F.lit(row["requested_at"]))
-        result = rf.refresh(store, feed_lines, arrived, load_ts=row["requested_at"], base=current)
-        if result.accepted:
-            current = store.read(result.snapshot)
-            version += 1
-            versions.append((version, row["requested_at"], current))
-        outcomes.append((row["request_id"], version, result.accepted))
-
-    spark = api_requests.sparkSession
-    refresh_status = spark.createDataFrame(outcomes, "request_id bigint, after_version int, accepted boolean")
-    bounds = [(0, None)] + [(v, t) for v, t, _ in versions]
+    for number, at in enumerate(load_times(validated.where(is_refresh & succeeds), feed_files), 1):
+        arrived = feed_files.where(F.col("received_at") <= F.lit(at))
+        result = rf.refresh(store, feed_lines, arrived, load_ts=at, base=current, outcomes=outcomes)
+        current = store.read(result.snapshot)
+        versions.append((number, at, current))
+
     versioned = validated.withColumn("store_version", F.lit(0))
-    for number, start in bounds[1:]:
+    for number, start, _ in versions:
         versioned = versioned.withColumn(
             "store_version",
             F.when(F.col("requested_at") >= F.lit(start), F.lit(number)).otherwise(F.col("store_version")),
@@ -89,21 +97,15 @@ def api_request_replay(
     ranked = rankings.groupBy("request_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "product_id", "total_sold", "total_revenue"))).alias("top_overall")
     )
-    answered = (
-        versioned.join(refresh_status, "request_id", "left")
-        .join(totals, "request_id", "left")
-        .join(ranked, "request_id", "left")
-    )
-    status = F.when(
-        (F.col("endpoint") == "refresh") & (F.col("status") == 200) & ~F.col("accepted"), F.lit(500)
-    ).otherwise(F.col("status"))
+    answered = versioned.join(totals, "request_id", "left").join(ranked, "request_id", "left")
+    status = F.when(is_refresh & ~succeeds, F.lit(500)).otherwise(F.col("status"))
     accepted_products = (F.col("endpoint") == "products") & (F.col("status") == 200)
     return answered.select(
         "request_id",
         "requested_at",
         "endpoint",
         status.cast("int").alias("status"),
-        F.coalesce(F.col("after_version"), F.col("store_version")).cast("int").alias("store_version"),
+        F.col("store_version").cast("int").alias("store_version"),
         F.col("total_revenue").cast(REVENUE).alias("total_revenue"),
         F.when(accepted_products, F.coalesce(F.col("top_overall"), F.array().cast(_RANKING))).alias("top_overall"),
     )

@@ -173,3 +173,13 @@ def test_batch_rankings_with_very_short_candidate_lists(spark, data_root, monkey
     monkeypatch.setattr(requests, "FIRST_CANDIDATES", 2)
     folder = os.path.join(data_root, "odd")
     assert_same(requests.run_top_products_report_batch(spark, folder), duck(folder), requests.TOP_PRODUCTS_REPORT_BATCH_SQL)
+
+
+def test_replay_loads_only_for_refreshes_that_bring_files(spark):
+    from orderlens.plans.request_replay import load_times
+
+    day = [dt.datetime(2024, 7, d) for d in range(1, 12)]
+    refreshes = spark.createDataFrame([(day[i],) for i in (0, 3, 4, 6, 6, 7)], "requested_at timestamp")
+    files = spark.createDataFrame([(day[i],) for i in (1, 2, 6, 9)], "received_at timestamp")
+    assert load_times(refreshes, files) == [day[3], day[6]]
+    assert load_times(refreshes, files.limit(0)) == []
