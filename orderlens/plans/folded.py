@@ -16,6 +16,7 @@ from orderlens.functions.fold import fold_keys, fold_text
 from orderlens.plans.revenue import cells_of
 from orderlens.plans.sales import REPORT_END, REPORT_START, parse_report_date, sales_lines
 from orderlens.schema import REVENUE
+from orderlens.session import written
 from orderlens.sources.tables import open_tables
 
 
@@ -53,7 +54,7 @@ def revenue_report_folded(orders: DataFrame, products: DataFrame, start, end, re
         target = fold_text(region)
         matching = fold_keys(lines, "region", "folded").where(F.col("folded") == F.lit(target)).select("region")
         lines = lines.join(matching, "region", "left_semi")
-    cells = cells_of(lines)
+    cells = written(cells_of(lines), "cells")
     total = cells.agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE).alias("total_revenue")).select(
         F.lit("total").alias("dimension"), F.lit(None).cast("string").alias("key"), "total_revenue"
     )
