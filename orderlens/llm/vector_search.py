@@ -9,6 +9,7 @@ from the highest bound down and stops when the bound is below its k-th score.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ from orderlens.llm.staging import staged
 SCALE = 1024
 NEIGHBOURS = 10
 BLOCK_VECTORS = 128
-#: Vectors that a task holds at a time, and queries sent to all tasks at a time.
-SEGMENT_VECTORS = 1 << 15
-QUERY_VECTORS = 1 << 12
+#: Vectors that a task holds at a time. Every query is sent once for each such segment.
+SEGMENT_VECTORS = 1 << 17
+#: Queries that a task compares with the blocks at a time.
+QUERY_VECTORS = 1 << 10
 
 
 def quantised(rows: DataFrame, id_column: str, vector_column: str, scale: int = SCALE) -> DataFrame:
@@ -32,92 +34,107 @@ def quantised(rows: DataFrame, id_column: str, vector_column: str, scale: int =
     return rows.where(usable & F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), values.alias("vector"))
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
+def _matrix(column: pa.Array, width: int, kind: type) -> np.ndarray:
     """One row for each vector, shorter ones filled up with zeros."""
     lengths = column.value_lengths().to_numpy()
-    out = np.zeros((len(column), width))
+    out = np.zeros((len(column), width), kind)
     out[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy()
     return out
 
 
-def _search(index: list[tuple[np.ndarray, np.ndarray]], queries: tuple[np.ndarray, np.ndarray], best: list[tuple[np.ndarray, np.ndarray]], k: int) -> None:
-    """Bring each query's best (scores, ids) up to date with the vectors of a segment."""
-    ids = np.concatenate([i for i, _ in index])
-    vectors = np.concatenate([v for _, v in index])
-    order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], vectors[order]
-    starts = np.arange(0, len(ids), BLOCK_VECTORS)
-    most, least = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
-    query_ids, query_vectors = queries
-    bounds = np.maximum(query_vectors, 0) @ most.T + np.minimum(query_vectors, 0) @ least.T
-    for q, bound in enumerate(bounds):
-        scores, found = best[q]
-        blocks = np.argsort(-bound, kind="stable")
-        for at in range(0, len(blocks), 4):
-            if len(scores) >= k and bound[blocks[at]] < scores[-1]:
-                break
-            rows = (starts[blocks[at : at + 4], None] + np.arange(BLOCK_VECTORS)).ravel()
-            rows = rows[rows < len(ids)]
-            new = vectors[rows] @ query_vectors[q]
-            if len(scores) >= k:
-                rows, new = rows[new >= scores[-1]], new[new >= scores[-1]]
-            own = ids[rows] != query_ids[q]
-            scores, found = np.append(scores, new[own]), np.append(found, ids[rows[own]])
-            top = np.lexsort((found, -scores))[:k]
-            scores, found = scores[top], found[top]
-        best[q] = scores, found
-
-
-def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFrame:
+class Segment:
+    """Part of the vectors, in blocks by id, with the largest and smallest value of each component in every block."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        order = np.argsort(ids, kind="stable")
+        self.ids, self.vectors = ids[order], vectors[order]
+        self.starts = np.arange(0, len(ids), BLOCK_VECTORS)
+        self.most = np.maximum.reduceat(self.vectors, self.starts).astype(float)
+        self.least = np.minimum.reduceat(self.vectors, self.starts).astype(float)
+
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and block a score that none of the block's vectors exceeds."""
+        wanted = queries.astype(float)
+        bounds = np.maximum(wanted, 0) @ self.most.T + np.minimum(wanted, 0) @ self.least.T
+        if queries.dtype == float:
+            return bounds
+        largest = np.maximum(abs(self.most), abs(self.least))
+        return bounds + abs(wanted) @ largest.T * (len(largest.T) + 4) * 2.0**-52  # what rounding can take away
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the scores and ids of its k best vectors here, without the query's own."""
+        for query_id, query, bound in zip(query_ids, queries, self.bounds(queries), strict=True):
+            scores, found = np.zeros(0, queries.dtype), np.zeros(0, np.int64)
+            blocks = np.argsort(-bound, kind="stable")
+            for at in range(0, len(blocks), 4):
+                if len(scores) >= k and bound[blocks[at]] < scores[-1]:
+                    break
+                rows = (self.starts[blocks[at : at + 4], None] + np.arange(BLOCK_VECTORS)).ravel()
+                rows = rows[rows < len(self.ids)]
+                new = self.vectors[rows] @ query
+                if len(scores) >= k:
+                    rows, new = rows[new >= scores[-1]], new[new >= scores[-1]]
+                own = self.ids[rows] != query_id
+                scores, found = np.append(scores, new[own]), np.append(found, self.ids[rows[own]])
+                top = np.lexsort((found, -scores))[:k]
+                scores, found = scores[top], found[top]
+            yield scores, found
+
+
+def _search_segments(batches: Iterator[pa.RecordBatch], width: int, kind: type, k: int) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by segment, its vectors before the queries: only one segment is held at a time."""
+    number, held, segment = -1, [], None
+    for batch in batches:
+        part, asks = batch.column("segment").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero((part[1:] != part[:-1]) | (asks[1:] != asks[:-1])) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows], strict=True):
+            if a == b:
+                continue
+            if part[a] != number:
+                number, held, segment = part[a], [], None
+            if not asks[a]:
+                held.append((batch.column("id")[a:b].to_numpy(), _matrix(batch.column("vector")[a:b], width, kind)))
+                continue
+            if segment is None and held:
+                segment = Segment(np.concatenate([i for i, _ in held]), np.concatenate([v for _, v in held]))
+                held = []
+            for at in range(a, b if segment else a, QUERY_VECTORS):
+                some = batch.slice(at, min(b - at, QUERY_VECTORS))
+                ids = some.column("id").to_numpy()
+                best = list(segment.search(ids, _matrix(some.column("vector"), width, kind), k))
+                columns = [np.repeat(ids, [len(s) for s, _ in best]), np.concatenate([i for _, i in best])]
+                scores = np.concatenate([s for s, _ in best]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, scores)], ["query_id", "vec_id", "score"])
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, segment_vectors: int = SEGMENT_VECTORS) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query its k highest inner products with the other vectors.
 
     vectors: (id, vector) with whole numbers; queries are the rows where
     is_query holds for the id. Equal scores go to the smaller id first. A
     query with fewer than k other vectors gets them all. Vectors of different
-    lengths are compared as if filled up with zeros. Scores are exact below
-    2**53. Rows repeated with the same id all take part, except against a
-    query of that id.
+    lengths are compared as if filled up with zeros. Scores are exact as long
+    as they fit a long. Rows repeated with the same id all take part, except
+    against a query of that id. A query repeated with the same vector is one;
+    with other vectors, their best scores go together.
+
+    The vectors are dealt into segments of about segment_vectors, a block of
+    neighbouring rows at a time, and every query is sent to each segment.
     """
-    vectors = staged(vectors, "vectors")
-    spark = vectors.sparkSession
-    width = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
-    queries = staged(vectors.where(is_query), "queries")
-    parts = max(1, -(-queries.count() // QUERY_VECTORS))
-
-    def best_of(part: int) -> DataFrame:
-        own = queries.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toArrow().combine_chunks()
-        columns = [own.column(i).combine_chunks() for i in range(2)]
-        shared = spark.sparkContext.broadcast((columns[0].to_numpy(), _matrix(columns[1], width)))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wanted = shared.value
-            best = [(np.zeros(0), np.zeros(0, np.int64)) for _ in wanted[0]]
-            held: list[tuple[np.ndarray, np.ndarray]] = []
-            for batch in batches:
-                for at in range(0, batch.num_rows, SEGMENT_VECTORS):
-                    some = batch.slice(at, SEGMENT_VECTORS)
-                    held.append((some.column(0).to_numpy(), _matrix(some.column(1), width)))
-                    if sum(len(i) for i, _ in held) >= SEGMENT_VECTORS:
-                        _search(held, wanted, best, k)
-                        held = []
-            if held:
-                _search(held, wanted, best, k)
-            counts = [len(s) for s, _ in best]
-            if sum(counts):
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(wanted[0], counts)),
-                        pa.array(np.concatenate([i for _, i in best])),
-                        pa.array(np.concatenate([s for s, _ in best]).astype(np.int64)),
-                    ],
-                    ["query_id", "vec_id", "score"],
-                )
-
-        return vectors.mapInArrow(run, "query_id long, vec_id long, score long")
-
-    found = best_of(0)
-    for part in range(1, parts):
-        found = found.unionByName(best_of(part))
+    # The row numbers are written down, so that they are the same each time the rows are read.
+    rows = staged(vectors.select("id", "vector", F.monotonically_increasing_id().alias("row")), "vectors")
+    largest = F.greatest(F.array_max("vector").cast("double"), -F.array_min("vector").cast("double"))
+    n, width, peak = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(largest)).first()
+    width, peak = width or 0, peak or 0.0
+    kind = float if width * peak * peak < 2**53 else np.int64  # float is many times faster, and exact up to there
+    blocks = -(-n // BLOCK_VECTORS)
+    segments = max(1, -(-n // segment_vectors), min(blocks, rows.sparkSession.sparkContext.defaultParallelism))
+    block = F.floor(F.col("row") / BLOCK_VECTORS)
+    held = rows.select(F.pmod(F.xxhash64(block), F.lit(segments)).alias("segment"), F.lit(False).alias("asks"), "id", "vector")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(segments - 1).cast("long"))).alias("segment")
+    asked = rows.where(is_query).select("id", "vector").distinct().select(every, F.lit(True).alias("asks"), "id", "vector")
+    met = held.unionByName(asked).repartition("segment").sortWithinPartitions("segment", "asks")
+    found = met.mapInArrow(partial(_search_segments, width=width, kind=kind, k=k), "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
