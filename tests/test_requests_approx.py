@@ -175,6 +175,36 @@ def test_batch_rankings_with_very_short_candidate_lists(spark, data_root, monkey
     assert_same(requests.run_top_products_report_batch(spark, folder), duck(folder), requests.TOP_PRODUCTS_REPORT_BATCH_SQL)
 
 
+def test_batch_rankings_of_evenly_selling_products_stay_small(spark, scratch, monkeypatch):
+    """Where many products sell about the same, only the best of each group of products are written or passed on."""
+    monkeypatch.setattr(requests, "GROUP_RANKED", 500)
+    written, rows = requests.written, []
+
+    def counted(df, purpose):
+        rows.append(written(df, purpose).count())
+        return written(df, purpose)
+
+    monkeypatch.setattr(requests, "written", counted)
+    # Made up for the test: 3,000 products with one or two sales in every tenth of 200 days, some without a quantity.
+    orders = spark.range(60_000).select(
+        F.format_string("P%04d", F.col("id") % 3000).alias("product_id"),
+        F.date_add(F.lit(dt.date(2024, 1, 1)), (F.xxhash64("id") % 100 + 100).cast("int")).alias("sale_date"),
+        F.when(F.col("id") % 7 > 0, F.xxhash64("id", F.lit(1)) % 4).cast("int").alias("quantity"),
+        F.lit("9.99").cast("decimal(10,2)").alias("unit_price"),
+        F.lit("0.10").cast("decimal(4,2)").alias("discount"),
+        F.lit("Asia").alias("region"),
+    )
+    orders.write.parquet(os.path.join(scratch, "stored_orders.parquet"))
+    products = spark.range(2990).select(F.format_string("P%04d", "id").alias("product_id"))
+    products.write.parquet(os.path.join(scratch, "stored_products.parquet"))
+    start = dt.date(2024, 1, 1)
+    asked = [(start + dt.timedelta(3 * i), start + dt.timedelta(3 * i + 7 * (i % 9)), (1, 10, 25, 5000)[i % 4]) for i in range(60)]
+    log = _log(spark, [("GET", "/api/analysis/products", f"start_date={s}&end_date={e}&limit={n}") for s, e, n in asked])
+    log.write.parquet(os.path.join(scratch, "api_requests.parquet"))
+    assert_same(requests.run_top_products_report_batch(spark, scratch), duck(scratch), requests.TOP_PRODUCTS_REPORT_BATCH_SQL)
+    assert sum(rows) <= 60_000 + len(asked)
+
+
 def test_replay_loads_only_for_refreshes_that_bring_files(spark):
     from orderlens.plans.request_replay import load_times
 
