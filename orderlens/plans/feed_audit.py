@@ -102,10 +102,16 @@ def quarantine_rejected_files(feed_lines: DataFrame, feed_files: DataFrame, outc
 
 
 def duplicate_order_ids(feed_lines: DataFrame) -> DataFrame:
-    """Order ids on two or more records: how many records, distinct versions and files."""
-    grouped = feed_lines.groupBy("order_id").agg(
+    """Order ids on two or more records: how many records, distinct versions and files.
+
+    Versions are told apart by the SHA-256 of their content, so that counting
+    them takes as little memory for long texts as for short ones. In JSON, null
+    fields are left out and empty ones are not.
+    """
+    digest = F.unhex(F.sha2(F.to_json(record_content(), {"ignoreNullFields": "true"}), 256))
+    grouped = feed_lines.select("order_id", "feed_file", digest.alias("digest")).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_distinct(record_content()).alias("versions"),
+        F.count_distinct("digest").alias("versions"),
         F.count_distinct("feed_file").alias("files"),
     )
     return grouped.where(F.col("records") >= 2)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from orderlens.plans import ranking, revenue
+from orderlens.plans import feed_audit, ranking, revenue
 from orderlens.plans.sales import sales_lines
 from orderlens.sources.tables import open_tables
 
@@ -51,3 +51,9 @@ def test_report_expands_cells_not_fact_rows(tables):
     plan = _plan(revenue.revenue_report(tables.orders, tables.products, "2021-01-01", "2024-12-31"))
     assert "Expand" in plan
     assert plan.count("stored_orders") <= 2
+
+
+def test_versions_of_orders_are_counted_without_their_texts(tables):
+    plan = _plan(feed_audit.duplicate_order_ids(tables.feed_lines))
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line or "Exchange" in line]
+    assert grouped and not any("customer_address" in line for line in grouped)
