@@ -100,3 +100,9 @@ def test_a_large_file_is_read_in_parts(spark, scratch):
     expected = [("a.csv", n + 1, str(n), f"addr {n}") for n in range(400)] + [("b.csv", 1, "9001", "one, two")]
     assert sorted(map(tuple, rows)) == sorted(expected)
     assert files == {("a.csv", 15), ("b.csv", 15), ("c.csv", None)}
+
+
+def test_records_are_numbered_without_shuffling_them(spark, scratch):
+    _write(scratch, "a.csv", HEADER15 + "\n" + ROW + ",1 Main St\n")
+    plan = read_sales_csv(spark, scratch, root=scratch).records._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
