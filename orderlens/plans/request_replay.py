@@ -9,11 +9,13 @@ tables.
 
 Every feed file is checked once. From the first arrival of a rejected file on,
 every refresh fails; those before it succeed. A refresh that finds no file
-since the last one changes nothing, so loads run only for successful refreshes
-that bring new files. Each load becomes a version of the store. Every report
-request is then answered, with the batch answers of
-`orderlens.plans.requests`, from the version current at its time: one
-prefix-sum job per store version, not one per request.
+since the last one changes nothing, so only successful refreshes that bring new
+files are loads, and each load makes a version of the store. All loads are
+applied in one pass: an order's values are kept with the versions they came and
+went with, so orders that no load touches are written once, not once per load.
+The store gets the tables that the last load left. Every report request is
+answered, with the batch answers of `orderlens.plans.requests`, from the
+version current at its time, all versions in one job.
 
 Rows: every logged request with its endpoint, the status it got, the store
 version it saw (0 = the tables as stored), the total revenue for accepted
@@ -27,12 +29,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.plans import refresh as rf
 from orderlens.plans.feed_audit import file_outcomes
+from orderlens.plans.refresh import accepted_typed
+from orderlens.plans.replay import apply_dimensions
 from orderlens.plans.requests import api_request_validation, revenue_report_batch, top_products_report_batch
-from orderlens.schema import REVENUE
+from orderlens.schema import ORDER_VALUE_COLUMNS, REVENUE
 from orderlens.session import work_folder, written
-from orderlens.sources.snapshots import SnapshotStore, Tables
+from orderlens.sources.snapshots import SnapshotStore, Tables, following
 from orderlens.sources.tables import open_tables
 
 _RANKING = "array<struct<rank:int,product_id:string,total_sold:bigint,total_revenue:decimal(38,4)>>"
@@ -53,6 +56,60 @@ def load_times(refreshes: DataFrame, feed_files: DataFrame) -> list[dt.datetime]
     return [row["next"] for row in found.select("next").distinct().orderBy("next").collect()]
 
 
+def order_versions(orders: DataFrame, typed: DataFrame) -> DataFrame:
+    """Every state of every order, with the load it came with (0: as stored) and the one that replaced it.
+
+    typed: records of all loads, each with the number and time of the first
+    load that read it. Later loads read it again, so the last record in feed
+    order among those read so far holds.
+    """
+    position = F.struct("feed_file", "record_no")
+    newest = typed.where("order_id IS NOT NULL").groupBy("order_id", "load").agg(
+        F.max(position).alias("at"),
+        F.max_by(F.struct(*ORDER_VALUE_COLUMNS), position).alias("values"),
+        F.min("loaded_at").alias("loaded_at"),
+    )
+    of_order = Window.partitionBy("order_id")
+    so_far = of_order.orderBy("load")
+    states = newest.withColumns({"last": F.max("at").over(so_far), "first_loaded": F.min("loaded_at").over(of_order)})
+    states = states.where("at = last").select(
+        "order_id", "values.*", "first_loaded", F.col("load").alias("since"), F.lead("load").over(so_far).alias("until")
+    )
+    states = written(states, "loaded-orders")
+    replaced = written(states.groupBy("order_id").agg(F.min("since").alias("until")), "replaced-orders")
+    known = orders.join(replaced, "order_id", "left_semi").select("order_id", "created_at", F.lit(True).alias("known"))
+    created = F.when(F.col("known"), F.col("created_at")).otherwise(F.col("first_loaded")).alias("created_at")
+    loaded = states.join(known, "order_id", "left").select("order_id", *ORDER_VALUE_COLUMNS, created, "since", "until")
+    stored = orders.join(replaced, "order_id", "left").select(
+        "order_id", *ORDER_VALUE_COLUMNS, "created_at", F.lit(0).alias("since"), "until"
+    )
+    return stored.unionByName(loaded)
+
+
+def _load_all(
+    store: SnapshotStore, feed_lines: DataFrame, feed_files: DataFrame, base: Tables, times: list[dt.datetime]
+) -> tuple[DataFrame, DataFrame]:
+    """Publishes what the loads at `times` leave; returns every version's orders and when products became known."""
+    loads = F.array(*[F.lit(at) for at in times])
+    files = feed_files.where(F.col("received_at") <= F.lit(times[-1]))
+    typed = accepted_typed(feed_lines.join(files, "feed_file", "left_semi"), files)
+    typed = typed.withColumn("load", F.size(F.filter(loads, lambda at: at < F.col("received_at"))) + 1)
+    typed = written(typed.withColumn("loaded_at", F.element_at(loads, F.col("load"))), "loaded-records")
+
+    orders = written(order_versions(base.orders, typed), "order-versions")
+    customers, products = apply_dimensions(base, typed)
+    run = store.new_run()
+    customers = store.write_dimension(customers, f"{run}/customers")
+    products = store.write_dimension(products, f"{run}/products")
+    months = store.write_orders(orders.where("until IS NULL"), run)
+    note = {"kind": "request replay", "loads": len(times), "load_ts": str(times[-1])}
+    store.publish(following(store.latest(), customers, products, months, note))
+
+    stored = base.products.select("product_id", F.lit(0).alias("since"))
+    known = stored.unionByName(typed.select("product_id", F.col("load").alias("since")))
+    return orders, written(known.groupBy("product_id").agg(F.min("since").alias("since")), "known-products")
+
+
 def api_request_replay(
     store: SnapshotStore,
     api_requests: DataFrame,
@@ -63,36 +120,22 @@ def api_request_replay(
     validated = api_request_validation(api_requests).join(
         api_requests.select("request_id", "requested_at"), "request_id"
     )
-    outcomes = written(file_outcomes(feed_lines, feed_files), "file-outcomes")
+    outcomes = file_outcomes(feed_lines, feed_files)
     first_rejected = outcomes.where(F.col("outcome") == "rejected").agg(F.min("received_at")).first()[0]
     is_refresh = (F.col("endpoint") == "refresh") & (F.col("status") == 200)
     succeeds = F.lit(True) if first_rejected is None else F.col("requested_at") < F.lit(first_rejected)
 
-    current = base
-    versions = []  # (version, from_time, tables)
-    for number, at in enumerate(load_times(validated.where(is_refresh & succeeds), feed_files), 1):
-        arrived = feed_files.where(F.col("received_at") <= F.lit(at))
-        result = rf.refresh(store, feed_lines, arrived, load_ts=at, base=current, outcomes=outcomes)
-        current = store.read(result.snapshot)
-        versions.append((number, at, current))
-
-    versioned = validated.withColumn("store_version", F.lit(0))
-    for number, start, _ in versions:
-        versioned = versioned.withColumn(
-            "store_version",
-            F.when(F.col("requested_at") >= F.lit(start), F.lit(number)).otherwise(F.col("store_version")),
-        )
-
-    states = [(0, base)] + [(v, tables) for v, _, tables in versions]
-    totals, rankings = None, None
-    for number, tables in states:
-        requests_now = api_requests.join(
-            versioned.where(F.col("store_version") == number).select("request_id"), "request_id", "left_semi"
-        )
-        t = revenue_report_batch(requests_now, tables.orders, tables.products)
-        r = top_products_report_batch(requests_now, tables.orders, tables.products)
-        totals = t if totals is None else totals.unionByName(t)
-        rankings = r if rankings is None else rankings.unionByName(r)
+    times = load_times(validated.where(is_refresh & succeeds), feed_files)
+    if times:
+        orders, products = _load_all(store, feed_lines, feed_files, base, times)
+        loads = F.array(*[F.lit(at) for at in times])
+        version = F.size(F.filter(loads, lambda at: at <= F.col("requested_at")))
+        asked = api_requests.select("request_id", version.alias("version"))
+    else:
+        orders, products, version, asked = base.orders, base.products, F.lit(0), None
+    versioned = validated.withColumn("store_version", version)
+    totals = revenue_report_batch(api_requests, orders, products, asked)
+    rankings = top_products_report_batch(api_requests, orders, products, asked)
 
     ranked = rankings.groupBy("request_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "product_id", "total_sold", "total_revenue"))).alias("top_overall")

@@ -213,3 +213,50 @@ def test_replay_loads_only_for_refreshes_that_bring_files(spark):
     files = spark.createDataFrame([(day[i],) for i in (1, 2, 6, 9)], "received_at timestamp")
     assert load_times(refreshes, files) == [day[3], day[6]]
     assert load_times(refreshes, files.limit(0)) == []
+
+
+def test_replay_keeps_each_version_apart_and_writes_untouched_orders_once(spark, scratch, monkeypatch):
+    from orderlens.plans import request_replay
+    from orderlens.sources.snapshots import SnapshotStore, Tables
+    from samples import HEADER15, feed, record, sample_customers
+
+    day = [dt.datetime(2024, 7, d) for d in range(1, 12)]
+
+    def sold(order_id, quantity, product_id="lamp"):
+        return record(order_id=order_id, product_id=product_id, quantity=quantity, unit_price="10.00", discount="0.00", sale_date="2030-06-01")
+
+    lines, files = feed(
+        spark,
+        [
+            ("b.csv", day[1], HEADER15, [sold("9001", "1"), sold("9002", "5")]),
+            # Earlier in feed order: its record of 9001 does not replace the one loaded before.
+            ("a.csv", day[3], HEADER15, [sold("9001", "50"), sold("9003", "7", "new")]),
+            ("c.csv", day[5], HEADER15, [sold("9002", "2"), sold("9001", "4", "mug")]),
+        ],
+    )
+    asked = "start_date=2030-01-01&end_date=2030-12-31"
+    rows = []
+    for d in (0, 2, 4, 6):
+        rows.append((10 * d, day[d], "POST", "/api/data/refresh", ""))
+        rows.append((10 * d + 1, day[d] + dt.timedelta(hours=1), "GET", "/api/analysis/revenue", asked))
+        rows.append((10 * d + 2, day[d] + dt.timedelta(hours=1), "GET", "/api/analysis/products", asked))
+    log = spark.createDataFrame(rows, "request_id bigint, requested_at timestamp, method string, path string, query string")
+    store = SnapshotStore(spark, scratch)
+    base = Tables(sample_customers(spark), sample_products(spark), sample_orders(spark))
+    writes = []
+    write_orders = SnapshotStore.write_orders
+    monkeypatch.setattr(SnapshotStore, "write_orders", lambda *a: writes.append(1) or write_orders(*a))
+    out = {r["request_id"]: r for r in request_replay.api_request_replay(store, log, lines, files, base).collect()}
+    assert [out[10 * d + 1]["store_version"] for d in (0, 2, 4, 6)] == [0, 1, 2, 3]
+    assert [out[10 * d + 1]["total_revenue"] for d in (0, 2, 4, 6)] == [0, 60, 130, 130]
+    assert [[(s["product_id"], s["total_sold"]) for s in out[10 * d + 2]["top_overall"]] for d in (0, 2, 4, 6)] == [
+        [],
+        [("lamp", 6)],
+        [("new", 7), ("lamp", 6)],
+        [("new", 7), ("mug", 4), ("lamp", 2)],
+    ]
+    assert len(writes) == 1
+    left = {r["order_id"]: r for r in store.read().orders.collect()}
+    assert len(left) == base.orders.count() + 3
+    assert (left["9001"]["quantity"], left["9001"]["created_at"]) == (4, day[2])
+    assert (left["9003"]["quantity"], left["9003"]["created_at"]) == (7, day[4])
