@@ -49,17 +49,21 @@ def erase_inactive_customers(
     latest = store.latest()
     current = store.read(latest)
     found = inactive_customers(current.customers, current.orders, as_of, days)
+    records = feed_lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("records"))
+    counted = F.when(F.col("erased"), F.coalesce("records", F.lit(0))).otherwise(0).cast("bigint")
     personal = [F.when(~F.col("erased"), F.col(c)).alias(c) for c in PERSONAL_FIELDS]
-    found = written(found.select("customer_id", *personal, "last_sale", "erased"), "inactive-customers")
-    erased = found.where("erased").select("customer_id")
+    found = found.join(records, "customer_id", "left").select(
+        "customer_id", *personal, "last_sale", "erased", counted.alias("feed_records")
+    )
+    found = written(found, "inactive-customers")
+    # Most inactive customers are in no feed record. Without them this table is small, and written, so that
+    # Spark knows its size and need not shuffle the feed to join it.
+    erased = written(found.where("feed_records > 0").select("customer_id"), "erased-in-feed")
 
     without_personal_data(feed_lines, erased).write.parquet(cleaned_feed)
     customers = store.write_dimension(found.select("customer_id", *PERSONAL_FIELDS), f"{store.new_run()}/customers")
     store.publish(following(latest, customers, latest.products, latest.months, {"kind": "erasure"}))
-
-    records = feed_lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("records"))
-    counted = F.when(F.col("erased"), F.coalesce("records", F.lit(0))).otherwise(0).cast("bigint")
-    return found.join(records, "customer_id", "left").select(*found.columns, counted.alias("feed_records"))
+    return found
 
 
 ERASE_INACTIVE_CUSTOMERS_SQL = REPLAY_BASE_SQL + """,

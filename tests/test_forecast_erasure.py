@@ -8,6 +8,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from orderlens.plans import erasure
 from orderlens.plans.erasure import erase_inactive_customers, inactive_customers
 from orderlens.plans.forecast import demand_forecast, forecast_units
 from orderlens.plans.replay import replay_feed_history
@@ -79,3 +80,18 @@ def test_erased_data_stays_away(spark, scratch):
     after = store.read()
     assert after.customers.where("customer_id = 'gone'").first().customer_name is None
     assert sorted(map(str, after.orders.collect())) == sorted(map(str, before.orders.collect()))
+
+
+def test_only_erased_customers_with_feed_records_are_looked_up_in_the_feed(spark, scratch, monkeypatch):
+    lines, files = feed(spark, [("a.csv", dt.datetime(2024, 7, 1), HEADER15, [record(order_id="o1", customer_id="gone", sale_date="2021-01-05")])])
+    store = SnapshotStore(spark, os.path.join(scratch, "store"))
+    # Made up for the test: most inactive customers have no feed record.
+    silent = spark.range(50).select(*[F.concat(F.lit("silent"), "id").alias(c) for c in CUSTOMERS.fieldNames()])
+    base = Tables(sample_customers(spark).unionByName(silent), sample_products(spark), sample_orders(spark))
+    replay_feed_history(store, lines, files, base=base)
+    looked_up = []
+    clean = erasure.without_personal_data
+    monkeypatch.setattr(erasure, "without_personal_data", lambda feed, erased: looked_up.extend(erased.collect()) or clean(feed, erased))
+    report = erase_inactive_customers(store, lines, os.path.join(scratch, "cleaned"), dt.date(2024, 7, 1))
+    assert report.where("erased AND feed_records = 0").count() >= 50
+    assert [r.customer_id for r in looked_up] == ["gone"]
