@@ -7,8 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from orderlens.plans.csv_refresh import refresh_from_csv_files
-from orderlens.sources.csv_feed import files_without_header, read_sales_csv
+from orderlens.operators.validation import checked_records
+from orderlens.plans.csv_refresh import csv_feed_tables, refresh_from_csv_files
+from orderlens.sources.csv_feed import files_without_header, list_files, read_sales_csv, split_record
 from orderlens.sources.snapshots import SnapshotStore, Tables
 from samples import HEADER15, sample_customers, sample_orders, sample_products
 
@@ -106,3 +107,33 @@ def test_records_are_numbered_without_shuffling_them(spark, scratch):
     _write(scratch, "a.csv", HEADER15 + "\n" + ROW + ",1 Main St\n")
     plan = read_sales_csv(spark, scratch, root=scratch).records._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning" not in plan
+
+
+def test_checking_records_reads_the_files_once_and_shuffles_nothing(spark, scratch):
+    _write(scratch, "a.csv", HEADER15 + "\n" + ROW + ",1 Main St\n")
+    _write(scratch, "b.csv", "")
+    lines, files = csv_feed_tables(spark, scratch, scratch, dt.datetime(2024, 8, 1))
+    plan = checked_records(lines, files)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1
+    assert "hashpartitioning" not in plan
+
+
+def test_fields_before_between_and_after_quoted_ones(spark):
+    expected = {
+        "": [""],
+        "a,,b,": ["a", "", "b", ""],
+        'a,"b,c"': ["a", "b,c"],
+        ',"b"': ["", "b"],
+        '"a,b",c,,"d ""e""",': ["a,b", "c", "", 'd "e"', ""],
+        '12" pan,x,"y\nz",é,""': ['12" pan', "x", "y\nz", "é", ""],
+    }
+    rows = spark.createDataFrame([(raw,) for raw in expected], "raw string").select("raw", split_record(F.col("raw")))
+    assert {raw: fields for raw, fields in rows.collect()} == expected
+
+
+def test_files_are_listed_at_any_depth(spark, scratch):
+    for name, text in {"a.csv": "x\n", "2024/07/b.csv": "", "2024/07/01/c d.csv": "xyz\n", "2024/_mark": "x", "2024/.part": "x"}.items():
+        _write(scratch, name, text)
+    found = {path.split(scratch + "/")[1]: size for path, size in list_files(spark, [scratch])}
+    assert found == {"a.csv": 2, "2024/07/b.csv": 0, "2024/07/01/c d.csv": 4}
+    assert [size for _, size in list_files(spark, [f"{scratch}/*.csv"])] == [2]
